@@ -17,6 +17,7 @@ from stratalake.plans.locations import check_landed, land_loads
 from stratalake.quality import validation as V
 from stratalake.session import read_input, run_dir
 from stratalake.sinks.landing import LANDED_COLUMNS
+from stratalake.sources.files import json_array_scan
 from stratalake.sources.landing import read_landed_records
 
 
@@ -85,3 +86,13 @@ def run_quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> Data
     classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{base}/accepted")
     classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
     return classified.select("source", "load_date", "page", "pos", "fetched_at", "copies", "reason")
+
+
+def run_json_array_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every extract that has a total, then read all landed folders with the raw schema."""
+    records = read_input(spark, tables_dir, "brewery_records")
+    api_meta = read_input(spark, tables_dir, "api_meta")
+    root = f"{run_dir(spark, 'json_array_scan')}/bronze"
+    land_loads(spark, records, api_meta, root)
+    rows, _unparsable = json_array_scan(spark, root)
+    return rows

@@ -47,20 +47,30 @@ def json_array_scan(spark: SparkSession, path: str, schema: T.StructType = RAW_S
     """Read JSON-array files with a fixed schema, one row per object element.
 
     Returns (rows, unparsable_files).  A JSON string is kept as is; a number
-    or object becomes its compact JSON text; an absent key or null gives NULL.
-    Files that do not parse, and elements that are not objects, give no rows;
-    the unparsable files are listed in the second DataFrame.
+    or object becomes its compact JSON text (object keys in their original
+    order); an absent key or null gives NULL.  Files that do not parse as a
+    JSON array, and elements that are not objects, give no rows; the files
+    are listed in the second DataFrame.
+
+    Each file is read whole (files are bounded by the landing size) and
+    parsed twice: as a variant, to know each element's JSON type, and as an
+    array of element texts, which keeps objects byte-order faithful.
     """
-    corrupt = "_corrupt_record"
-    full = T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])
-    df = (spark.read.schema(full)
-          .option("multiLine", "true").option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", corrupt)
-          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-          .json(path)
-          .withColumn("_file", F.col("_metadata.file_path")))
-    rows = df.where(F.col(corrupt).isNull()).select(*schema.fieldNames())
-    bad = df.where(F.col(corrupt).isNotNull()).select(F.col("_file").alias("path")).distinct()
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+             .text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
+    v = F.try_parse_json("text")
+    is_array = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
+    checked = files.withColumn("_ok", is_array)
+    elements = F.arrays_zip(
+        F.transform(F.expr("try_variant_get(try_parse_json(text), '$', 'array<variant>')"),
+                    lambda e: F.schema_of_variant(e).startswith("OBJECT")).alias("is_object"),
+        F.from_json("text", T.ArrayType(T.StringType())).alias("element"))
+    exploded = (checked.where("_ok")
+                .select(F.explode(elements).alias("e"))
+                .where(F.col("e.is_object")))
+    rows = exploded.select(F.from_json("e.element", schema).alias("r")).select("r.*")
+    bad = checked.where(~F.col("_ok")).select("path")
     return rows, bad
 
 
