@@ -50,7 +50,9 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Rows whose record is not a JSON object (unparsable, ``null``, ``42``,
     ``"x"``, arrays) are dropped.  ``keep`` names input columns to carry along.
     """
-    parsed = records.select(*keep, contract_struct("record").alias("_r"))
+    # The parse runs inside a generator so the optimizer cannot copy it into the
+    # filter below: each record is parsed exactly once.
+    parsed = records.select(*keep, F.inline(F.array(F.struct(contract_struct("record").alias("_r")))))
     return (parsed.where(F.col("_r").isNotNull() & F.col(f"_r.{CORRUPT_COLUMN}").isNull())
             .select(*keep, *[F.col(f"_r.{k}").alias(k) for k in CONTRACT_FIELDS]))
 
