@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from stratalake.contract import GOLD_KEYS
 from stratalake.operators.ordering import top_k, with_position
 
-GOLD_ORDER = [F.desc("breweries_count")] + [F.asc_nulls_first(k) for k in GOLD_KEYS]
+def gold_order() -> list[Column]:
+    """Largest count first; ties by the group keys ascending, NULL first."""
+    return [F.desc("breweries_count")] + [F.asc_nulls_first(k) for k in GOLD_KEYS]
 
 
 def top_type_location_groups(gold: DataFrame, k: int = 10) -> DataFrame:
     """The k largest gold groups; ties broken by the group keys, NULL first."""
-    return top_k(gold, GOLD_ORDER, k).select(*GOLD_KEYS, "breweries_count")
+    return top_k(gold, gold_order(), k).select(*GOLD_KEYS, "breweries_count")
 
 
 def gold_sorted_by_count(spark: SparkSession, gold: DataFrame) -> DataFrame:
     """Every gold group with its 1-based position, largest count first."""
-    ranked = with_position(spark, gold.select(*GOLD_KEYS, "breweries_count"), GOLD_ORDER)
+    ranked = with_position(spark, gold.select(*GOLD_KEYS, "breweries_count"), gold_order())
     return ranked.select(F.col("position").cast("int"), *GOLD_KEYS, "breweries_count")
 
 

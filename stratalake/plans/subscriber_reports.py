@@ -57,20 +57,22 @@ def current_subscription_per_user(spark: SparkSession, subscriptions: DataFrame,
 
 # --------------------------------------------------------------------------- users
 
-PROFILE_VALUES = [
-    F.col("uid"),
-    join_text_parts(" ", "first_name", "last_name").alias("full_name"),
-    F.col("email"),
-    F.col("address.city").alias("city"),
-    F.col("address.country").alias("country"),
-    F.col("employment.title").alias("job"),
-    F.col("dt_current_timestamp"),
-]
+def profile_values() -> list:
+    """Profile columns kept per user."""
+    return [
+        F.col("uid"),
+        join_text_parts(" ", "first_name", "last_name").alias("full_name"),
+        F.col("email"),
+        F.col("address.city").alias("city"),
+        F.col("address.country").alias("country"),
+        F.col("employment.title").alias("job"),
+        F.col("dt_current_timestamp"),
+    ]
 
 
 def user_profiles_batch(users: DataFrame) -> DataFrame:
     """Reduced per-user profile: latest delivery wins, ties to the greatest uid."""
-    return LT.latest_per_key(users, "user_id", ["dt_current_timestamp", "uid"], PROFILE_VALUES,
+    return LT.latest_per_key(users, "user_id", ["dt_current_timestamp", "uid"], profile_values(),
                              count_as="deliveries")
 
 

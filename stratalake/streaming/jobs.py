@@ -10,7 +10,7 @@ from stratalake.functions.timefn import utc_text_timestamp
 from stratalake.operators.latest import latest_per_key
 from stratalake.plans.bronze_checks import validate_loads
 from stratalake.plans.locations import clean_records
-from stratalake.plans.subscriber_reports import PROFILE_VALUES
+from stratalake.plans.subscriber_reports import profile_values
 from stratalake.session import read_input, run_dir
 from stratalake.streaming.common import BatchTable, run_available, stream_files
 
@@ -82,7 +82,7 @@ def start_load_counts(records: DataFrame, table: BatchTable, checkpoint: str):
 
 def start_user_upsert(users: DataFrame, table: BatchTable, checkpoint: str):
     """Current profile per user: latest delivery wins (ties to greatest uid), deliveries counted."""
-    reduced = latest_per_key(users, "user_id", ["dt_current_timestamp", "uid"], PROFILE_VALUES,
+    reduced = latest_per_key(users, "user_id", ["dt_current_timestamp", "uid"], profile_values(),
                              count_as="deliveries")
     rows = reduced.select("user_id", "_latest.*", "deliveries")
     return _trigger(rows.writeStream.outputMode("update").foreachBatch(table.write), checkpoint).start()
