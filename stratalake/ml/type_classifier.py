@@ -14,7 +14,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratalake.operators.history import snapshot_batch, snapshot_view
@@ -37,7 +36,7 @@ def _with_tokens(df: DataFrame) -> DataFrame:
              .withColumn("place_tokens", place)
 
 
-def build_pipeline(max_iter: int = 20, reg: float = 0.1) -> Pipeline:
+def build_pipeline(max_iter: int = 20, reg: float = 1.0) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="brewery_type", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="name_text", outputCol="name_words", pattern=r"[^\p{L}\p{N}]+"),
@@ -58,22 +57,17 @@ def unlabeled(listing_rows: DataFrame) -> DataFrame:
     return _with_tokens(listing_rows.where(missing))
 
 
-def train(train_rows: DataFrame, seed: int = 7) -> PipelineModel:
-    """Fit the pipeline, choosing the regularization on a validation split.
-
-    Strong regularization falls back to the class prior, so the chosen model
-    is never worse on validation than always predicting the commonest type.
-    """
-    pipeline = build_pipeline()
-    lr = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, [0.1, 10.0]).build()
-    search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
-                                  evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
-    return search.fit(train_rows).bestModel
+def train(train_rows: DataFrame) -> PipelineModel:
+    """Fit the pipeline.  The regularization is strong enough that words seen
+    once cannot outweigh the class prior."""
+    return build_pipeline().fit(train_rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_type`` and ``confidence`` (probability of the predicted type)."""
+    """Add ``predicted_type`` and ``confidence`` (probability of the predicted type).
+
+    The label indexer is skipped, so rows without a type can be scored.
+    """
     labels = model.stages[0].labels
     features_and_model = PipelineModel(model.stages[1:])
     scored = features_and_model.transform(rows)
@@ -98,7 +92,7 @@ def score_missing_types(records: DataFrame, seed: int = 7) -> tuple[DataFrame, f
     and score every listing delivered without a type."""
     typed = labeled(current_listings(records)).persist()
     train_rows, test_rows = typed.randomSplit([0.8, 0.2], seed=seed)
-    model = train(train_rows, seed)
+    model = train(train_rows)
     accuracy = held_out_accuracy(model, test_rows)
     typed.unpersist()
     scored = predict(model, untyped_listings(records)).select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratalake.functions.jsonfields import first_json_name, release_year
@@ -54,13 +55,15 @@ def bronze_entity(spark: SparkSession, folder: str, out_path: str,
     """Land one entity's JSON-lines folder as a bronze table (replacing it).
 
     The two counts are scalars computed before the write: the bytes of the
-    entity's own folder and its row count.
+    entity's own folder and its row count.  The parsed rows are kept for the
+    write, so the JSON is parsed once after schema inference.
     """
-    raw = read_landing_entity(spark, folder)
+    raw = read_landing_entity(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     size = folder_bytes(spark, folder)
     rows = raw.count()
     bronze = add_lineage(raw, ingestion_time, user_name, size, rows)
     overwrite_table(bronze, out_path)
+    raw.unpersist()
     return {"ingestion_time": ingestion_time, "source_system": "local", "user_name": user_name,
             "ingestion_type": "spark", "base_format": "json", "file_size": size,
             "rows_written": rows, "schema": raw.schema.json()}

@@ -222,13 +222,17 @@ def full_refresh(spark: SparkSession, records: DataFrame, api_meta: DataFrame,
                  load_date: dt.date, run_ts: dt.datetime, base: str) -> DataFrame:
     """Daily refresh of one load date under ``base``; returns the gold table after the run.
 
-    Lands every source's extract of D, scores the landed files, and rebuilds
-    silver and gold from the sources that scored 0.  Each step replaces what it
-    writes, so a rerun after a stop at any step reaches the same end state.
+    Lands every source's extract of D, scores the landed files and records the
+    scores (``<base>/scores``), and rebuilds silver and gold from the sources
+    that scored 0.  Each step replaces what it writes, so a rerun after a stop
+    at any step reaches the same end state.
     """
     landing_root, silver_path, gold_path = f"{base}/bronze", f"{base}/silver", f"{base}/gold"
     land_loads(spark, records, api_meta, landing_root, load_date)
-    scores = score_landed(spark, landing_root, records, api_meta, load_date)
+    scores_path = f"{base}/scores/load_date={load_date.isoformat()}"
+    score_landed(spark, landing_root, records, api_meta, load_date).drop("load_date") \
+        .write.mode("overwrite").parquet(scores_path)
+    scores = spark.read.parquet(scores_path).withColumn("load_date", F.lit(load_date).cast("date"))
     ensure_declared_table(spark, gold_path, GOLD_SCHEMA)
     promote(spark, landing_root, scores, load_date, run_ts, silver_path, gold_path)
     return read_gold(spark, gold_path)
@@ -249,8 +253,10 @@ def gated_promotion(spark: SparkSession, records: DataFrame, api_meta: DataFrame
     scores.write.mode("overwrite").parquet(scores_path)
     scores = spark.read.parquet(scores_path)
     ensure_declared_table(spark, gold_path, GOLD_SCHEMA)
-    dates = [r[0] for r in scores.select("load_date").distinct().orderBy("load_date").collect()]
-    for day in dates:
+    # Load dates with at least one passing source (one row per day, a short list).
+    passing = [r[0] for r in scores.where(F.col("score") == 0).select("load_date").distinct()
+               .orderBy("load_date").collect()]
+    for day in passing:
         promote(spark, landing_root, scores, day, run_ts_for(day), silver_path, gold_path)
     return scores.select("source", "load_date", "score", (F.col("score") == 0).alias("promoted"))
 
