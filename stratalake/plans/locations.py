@@ -174,8 +174,8 @@ def land_loads(spark: SparkSession, records: DataFrame, api_meta: DataFrame,
 
 
 def check_landed(landed: DataFrame) -> DataFrame:
-    """Per-record checks plus per-file readability of landed records."""
-    return V.with_file_readability(V.record_checks(landed))
+    """Per-record contract checks of landed records (file readability is derived per file)."""
+    return V.record_checks(landed)
 
 
 def score_landed(spark: SparkSession, root: str, records: DataFrame, api_meta: DataFrame,
