@@ -180,13 +180,23 @@ def check_landed(landed: DataFrame) -> DataFrame:
 
 def score_landed(spark: SparkSession, root: str, records: DataFrame, api_meta: DataFrame,
                  load_date: dt.date | None = None) -> DataFrame:
-    """Validation scores of the landed loads under ``root`` (one row per pair in ``records``)."""
+    """Validation scores of the landed loads under ``root`` (one row per pair in ``records``).
+
+    Loads whose planning reply had no total were never landed; their rows are
+    checked as they would have been placed, so their type flag is still known
+    (their count flag is 1 in any case).
+    """
     landed = read_landed_records(spark, root)
-    pairs = records.select("source", "load_date")
+    rows = records
     if load_date is not None:
         landed = landed.where(F.col("load_date") == F.lit(load_date))
-        pairs = pairs.where(F.col("load_date") == F.lit(load_date))
-    return V.load_scores(check_landed(landed), meta_totals(api_meta), pairs)
+        rows = rows.where(F.col("load_date") == F.lit(load_date))
+    totals = meta_totals(api_meta)
+    with_total = totals.where(F.col("total").isNotNull()).select("source", "load_date")
+    unlanded = assign_files(rows.join(with_total, ["source", "load_date"], "left_anti")) \
+        .select(*landed.columns)
+    checked = check_landed(landed.unionByName(unlanded))
+    return V.load_scores(checked, totals, rows.select("source", "load_date"))
 
 
 def promote(spark: SparkSession, landing_root: str, scores: DataFrame, load_date: dt.date,
