@@ -117,10 +117,16 @@ class LoadValidator:
         self.spark, self.api_meta, self.raw, self.scores = spark, api_meta, raw, scores
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.raw.write(batch, batch_id)
-        touched = self.spark.read.parquet(f"{self.raw.path}/batch_id={batch_id}") \
-            .select("source", "load_date").distinct()
-        rows = self.raw.read_all(self.spark).drop("batch_id").join(touched, ["source", "load_date"], "left_semi")
+        # Raw rows are stored per batch and load date, so rescoring reads only
+        # the load dates this batch touched (today's, and a late page's day).
+        batch.write.mode("overwrite").partitionBy("load_date").parquet(f"{self.raw.path}/batch_id={batch_id}")
+        this_batch = self.spark.read.parquet(f"{self.raw.path}/batch_id={batch_id}")
+        touched = this_batch.select("source", "load_date").distinct()
+        days = [r[0] for r in this_batch.select("load_date").distinct().collect()]
+        if not days:
+            return
+        stored = self.raw.read_all(self.spark).where(F.col("load_date").isin(days)).drop("batch_id")
+        rows = stored.join(touched, ["source", "load_date"], "left_semi")
         self.scores.write(validate_loads(rows, self.api_meta), batch_id)
 
 
