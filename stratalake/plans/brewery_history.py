@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stratalake.contract import PAGE_SIZE, SILVER_FIELDS
 from stratalake.functions.timefn import utc_date
@@ -167,3 +167,21 @@ def run_brewery_changes_between_loads(spark: SparkSession, tables_dir: str) -> D
     if len(days) < 2:
         return spark.createDataFrame([], "id string, change string")
     return brewery_changes_between_loads(records, days[-2], days[-1])
+
+
+def country_listing_trend(records: DataFrame) -> DataFrame:
+    """Distinct listings per country and load date with the change since the
+    country's previous load date.
+
+    The window runs per country over its daily counts (one row per load
+    date), so its partitions hold days, not listings.
+    """
+    counts = daily_brewery_counts(records)
+    by_country = Window.partitionBy("country").orderBy("load_date")
+    previous = F.lag("breweries").over(by_country)
+    return counts.select("load_date", "country", "breweries",
+                         (F.col("breweries") - previous).alias("change"))
+
+
+def run_country_listing_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return country_listing_trend(_records(spark, tables_dir))

@@ -96,3 +96,26 @@ def run_json_array_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     land_loads(spark, records, api_meta, root)
     rows, _unparsable = json_array_scan(spark, root)
     return rows
+
+
+def source_load_scorecard(scores: DataFrame) -> DataFrame:
+    """Per source across its loads: how many loads, how many passed, the first
+    failing load date and the share of loads promoted.
+
+    A grouped aggregation over one row per (source, load date).
+    """
+    failing = F.when(F.col("score") > 0, F.col("load_date"))
+    return scores.groupBy("source").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.sum((F.col("score") == 0).cast("long")).alias("passed"),
+        F.sum(F.col("count_flag").cast("long")).alias("count_failures"),
+        F.sum(F.col("type_flag").cast("long")).alias("type_failures"),
+        F.min(failing).alias("first_failed_load"),
+    ).withColumn("pass_share", (F.col("passed") / F.col("loads")).cast("double"))
+
+
+def run_source_load_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sources keep failing validation, and since when?"""
+    records = read_input(spark, tables_dir, "brewery_records")
+    api_meta = read_input(spark, tables_dir, "api_meta")
+    return source_load_scorecard(validate_loads(records, api_meta))
