@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same bag of rows as DuckDB over the same tables."""
+"""Each job with a DuckDB SQL file beside it returns the same bag of rows as that SQL over the same tables."""
 
 from pathlib import Path
 
@@ -39,7 +39,7 @@ def duckdb_rows(tables_dir, sql):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_duckdb_sql(spark, data_root, name):
     tables_dir = f"{data_root}/sf0.01"
     columns, expected = duckdb_rows(tables_dir, (SQL_DIR / f"{name}.sql").read_text())
     got = job_for(name)(spark, tables_dir).select(*columns).collect()

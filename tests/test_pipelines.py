@@ -20,7 +20,8 @@ T = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
 def test_silver_rules(spark):
     records = [listing(0, city="Rineld"), listing(0, city=" RINELD "),   # letter case: one row
                listing(1, phone="1"), listing(1, phone="2"),             # same id, two rows
-               listing(2, country="서울"), "[1]", '{"id": "broken']
+               listing(2, country="서울"), "[1]",
+               '{"id": "broken']                                         # made-up truncated record
     recs = spark.createDataFrame(rows_for(records), RECORDS_SCHEMA)
     silver = L.silver_locations(recs, DAY, T).collect()
     assert len(silver) == 4

@@ -71,7 +71,7 @@ def test_json_array_scan(spark, scratch):
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/good.json", "w") as fh:
         fh.write('[\n{"id": "a", "name": 1.50, "phone": {"m": "1", "e": null}},\nnull,\n42,\n{"id": "b", "x": 1}\n]\n')
-    with open(f"{folder}/bad.json", "w") as fh:
+    with open(f"{folder}/bad.json", "w") as fh:      # a made-up truncated file
         fh.write('[\n{"id": "c"},\n{"id": "d", "na\n]\n')
     rows, bad = files.json_array_scan(spark, scratch)
     got = sorted((r["id"], r["name"], r["phone"]) for r in rows.collect())
@@ -98,7 +98,7 @@ def test_append_batches_by_position_skipping_unreadable(spark, scratch):
     spark.createDataFrame([(1, "a")], "id long, v string").write.parquet(f"{scratch}/b1")
     spark.createDataFrame([(2, "b"), (2, "b")], "key long, value string").write.parquet(f"{scratch}/b2")
     os.makedirs(_local(f"{scratch}/b3"))
-    with open(_local(f"{scratch}/b3/part-0.parquet"), "wb") as fh:
+    with open(_local(f"{scratch}/b3/part-0.parquet"), "wb") as fh:   # made-up corrupt batch
         fh.write(b"made-up corrupt batch")
     out, skipped = batches.append_batches(spark, [f"{scratch}/b1", f"{scratch}/b3", f"{scratch}/b2"])
     assert out.columns == ["id", "v"]

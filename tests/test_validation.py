@@ -29,6 +29,7 @@ N = 5
     ([{k: v for k, v in listing(i).items() if k != "phone"} for i in range(N)], N, (0, 1, 1)),
     ([listing(i, city=None if i == 2 else "c") for i in range(N)], N, (0, 1, 1)),
     ([listing(i, latitude=45.5 if i == 0 else "1") for i in range(N)], N, (0, 1, 1)),
+    # a made-up truncated record breaks its whole file
     ([listing(i) for i in range(N - 1)] + ['{"id": "broken", "na'], N, (1, 0, 1)),
     ([listing(i) for i in range(N - 2)] + [listing(9, name=7)], N, (1, 1, 2)),
     ([listing(i) for i in range(N - 1)] + ["null"], N, (0, 1, 1)),
@@ -49,7 +50,7 @@ def test_files_hold_a_thousand_records(spark):
 
 
 def test_landing_round_trip_and_rerun(spark, scratch):
-    records = [listing(i) for i in range(1200)] + ["42", '{"id": "x", "trunc']
+    records = [listing(i) for i in range(1200)] + ["42", '{"id": "x", "trunc']   # made-up bad elements
     recs = spark.createDataFrame(rows_for(records), RECORDS_SCHEMA)
     meta = spark.createDataFrame(meta_for(len(records)), META_SCHEMA)
     root = f"{scratch}/bronze"
