@@ -47,21 +47,25 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    import io
     import os
     import zipfile
 
     import stratalake
+    from stratalake.sinks.landing import filesystem_for
 
     package_dir = os.path.dirname(os.path.abspath(stratalake.__file__))
-    target = run_dir(spark, "package")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "stratalake.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("stratalake", os.path.relpath(full, package_dir)))
+    archive = f"{run_dir(spark, 'package')}/stratalake.zip"
+    filesystem, path = filesystem_for(archive)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)

@@ -25,7 +25,7 @@ FORMAT_NAME = "bronze_json_array"
 LANDED_COLUMNS = ("source", "load_date", "file_name", "record_index", "record")
 
 
-def _filesystem(root: str):
+def filesystem_for(root: str):
     """(filesystem, path) for a local path, a ``file:`` URI or an object-store URI."""
     from pyarrow import fs as pafs
     if root.startswith("file:"):
@@ -45,7 +45,7 @@ class _BronzeArrayWriter(DataSourceWriter):
         self.root = root
 
     def write(self, rows):
-        filesystem, base = _filesystem(self.root)
+        filesystem, base = filesystem_for(self.root)
         written: list[str] = []
         current = None
         out = None
