@@ -119,3 +119,32 @@ def run_source_load_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame
     records = read_input(spark, tables_dir, "brewery_records")
     api_meta = read_input(spark, tables_dir, "api_meta")
     return source_load_scorecard(validate_loads(records, api_meta))
+
+
+DELIVERED_TABLES = ("brewery_records", "api_meta", "users", "subscriptions", "credit_cards", "movies")
+
+
+def run_total_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every delivered input table, one row per table.
+
+    Each count is a plain aggregate (Parquet row counts need no column data);
+    the per-table results are unioned, nothing is collected.
+    """
+    parts = [read_input(spark, tables_dir, t).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(t).alias("table_name"), "rows") for t in DELIVERED_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def run_folder_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and files per landed (source, load_date) folder after landing every extract with a total."""
+    records = read_input(spark, tables_dir, "brewery_records")
+    api_meta = read_input(spark, tables_dir, "api_meta")
+    root = f"{run_dir(spark, 'folder_bytes')}/bronze"
+    land_loads(spark, records, api_meta, root)
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(root)
+               .select("length", "source", "load_date"))
+    return listing.groupBy("source", "load_date").agg(
+        F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files"))
