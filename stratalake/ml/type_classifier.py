@@ -2,7 +2,9 @@
 
 A Spark ML pipeline: name words and location tokens are hashed into one
 sparse vector (no vocabulary has to be collected on the driver) and a
-multinomial logistic regression is trained on listings whose type is known.
+multinomial naive Bayes model is trained on listings whose type is known --
+one aggregation pass over the training rows, so training cost grows linearly
+with the data and needs no iterative driver loop.
 Listings whose type is missing are then scored.  Training, evaluation and
 scoring all run as distributed Spark jobs.
 """
@@ -10,7 +12,7 @@ scoring all run as distributed Spark jobs.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -36,14 +38,14 @@ def _with_tokens(df: DataFrame) -> DataFrame:
              .withColumn("place_tokens", place)
 
 
-def build_pipeline(max_iter: int = 20, reg: float = 1.0) -> Pipeline:
+def build_pipeline(smoothing: float = 1.0) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="brewery_type", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="name_text", outputCol="name_words", pattern=r"[^\p{L}\p{N}]+"),
         HashingTF(inputCol="name_words", outputCol="name_vec", numFeatures=FEATURE_BITS),
         HashingTF(inputCol="place_tokens", outputCol="place_vec", numFeatures=FEATURE_BITS),
         VectorAssembler(inputCols=["name_vec", "place_vec"], outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg),
+        NaiveBayes(modelType="multinomial", smoothing=smoothing),
     ])
 
 
@@ -58,8 +60,7 @@ def unlabeled(listing_rows: DataFrame) -> DataFrame:
 
 
 def train(train_rows: DataFrame) -> PipelineModel:
-    """Fit the pipeline.  The regularization is strong enough that words seen
-    once cannot outweigh the class prior."""
+    """Fit the pipeline (Laplace smoothing keeps unseen words neutral)."""
     return build_pipeline().fit(train_rows)
 
 
