@@ -1,5 +1,6 @@
 """Each job with a DuckDB SQL file beside it returns the same bag of rows as that SQL over the same tables."""
 
+import os
 from pathlib import Path
 
 import duckdb
@@ -38,9 +39,13 @@ def duckdb_rows(tables_dir, sql):
     return rel.columns, rel.fetchall()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_matches_duckdb_sql(spark, data_root, name):
-    tables_dir = f"{data_root}/sf0.01"
+def test_matches_duckdb_sql(spark, data_root, name, folder):
+    """At sf0.01 and, when present, on the small tables with nulls and repeated rows and keys."""
+    tables_dir = f"{data_root}/{folder}"
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables")
     columns, expected = duckdb_rows(tables_dir, (SQL_DIR / f"{name}.sql").read_text())
     got = job_for(name)(spark, tables_dir).select(*columns).collect()
     assert as_bag(got) == as_bag(expected)
