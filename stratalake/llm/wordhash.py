@@ -15,6 +15,10 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Class of each byte; a word is a run of one class other than 0 (white space).
+WORD_CLASSES = (~_SPACE).astype(np.uint8)
+#: As WORD_CLASSES, but ASCII signs such as ``|`` form words of their own.
+TOKEN_CLASSES = np.array([0 if _SPACE[b] else 1 if b >= 0x80 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,15 +60,16 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray,
+                classes: np.ndarray = WORD_CLASSES) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each word, word count before each row) for the rows of one slice."""
     if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
+    kind = classes[data]
+    begins = kind > 0
+    begins[1:] &= kind[1:] != kind[:-1]
     row_starts = offsets[:-1][offsets[:-1] < len(data)]
-    begins[row_starts] = inside[row_starts]
+    begins[row_starts] = kind[row_starts] > 0
     starts = np.flatnonzero(begins)
     if len(starts) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
