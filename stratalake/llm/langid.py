@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from stratalake.llm.folds import held_out, hash_sample
 from stratalake.session import read_input, ship_package
@@ -150,10 +151,10 @@ def learn_languages(spark: SparkSession, docs: DataFrame, texts_per_language: in
     return train(np.frombuffer(b"".join(p[0] for p in pairs), np.uint8).reshape(-1, WINDOW), [p[1] for p in pairs])
 
 
-def predict_languages(spark: SparkSession, docs: DataFrame, net: ByteConvNet) -> DataFrame:
-    """doc_id, lang_pred and score (its probability) for every row of ``docs``.
+def predict_languages(spark: SparkSession, docs: DataFrame, net: ByteConvNet, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of ``docs``, as struct ``doc``, with lang_pred and score, its probability.
 
-    Reads doc_id and text only.  Null texts and texts without a letter are ``und`` with score 0.
+    Reads the text alone.  Null texts and texts without a letter are ``und`` with score 0.
     """
     ship_package(spark)
 
@@ -188,14 +189,21 @@ def predict_languages(spark: SparkSession, docs: DataFrame, net: ByteConvNet) ->
             sure = [bool(v) for v in batch.column(2).to_pylist()]
             names = [net.languages[b] if s else UNKNOWN for b, s in zip(best, sure)]
             scores = np.where(sure, means.max(axis=1), 0.0).clip(0, 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc", "lang_pred", "score"])
 
-    slim = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False)).alias("letters"))
-    return slim.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
+    rows = docs.select(F.struct(*keep).alias("doc"), "text", F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False)).alias("letters"))
+    result = StructType([rows.schema["doc"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return rows.mapInArrow(predict, result)
+
+
+def drop_unidentified(spark: SparkSession, docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose language is found with a probability of ``least`` or more."""
+    found = predict_languages(spark, docs, learn_languages(spark, docs), docs.columns)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("doc.*")
 
 
 def run_language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn the corpus's languages and predict that of every document."""
     docs = read_input(spark, tables_dir, "documents")
     found = predict_languages(spark, docs, learn_languages(spark, docs))
-    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+    return found.select("doc.doc_id", held_out("doc.doc_id").alias("held_out"), "lang_pred", "score")

@@ -109,3 +109,8 @@ def run_corpus_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its chance in the mixed corpus and whether it was drawn."""
     mixed = mix(read_input(spark, tables_dir, "documents"))
     return mixed.select("doc.doc_id", "doc.source", "doc.lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def draw_mix(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` drawn for the mixed corpus, all columns kept."""
+    return mix(docs).where("sampled").select("doc.*")
