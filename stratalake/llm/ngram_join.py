@@ -31,6 +31,8 @@ ORDERS = 3
 COUNTER_BITS = 17
 #: Prefix groups up to this size are paired directly, larger ones through a hub.
 DIRECT_GROUP = 32
+#: Outsiders and members of a family that meet in one task.
+FAMILY_BLOCK = 1000
 #: Shingles counted this often above their bucket's noise skip the grouping by task.
 HOT = 10_000
 _POSTING = np.dtype([("shingle", "u8"), ("node", "i8"), ("size", "i4"), ("place", "i4")])
@@ -185,12 +187,15 @@ def _may_link(size, place, other_size, other_place, percent: int):
     return ((100 + percent) * rest >= percent * total) & ((100 + percent) * other_rest >= percent * total)
 
 
-def verify(docs: DataFrame, pairs: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
+def verify(spark: SparkSession, docs: DataFrame, pairs: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
     """The (src, dst) rows of ``pairs``, given by doc_id, whose texts are similar."""
-    texts = docs.select("doc_id", "text")
-    wanted = pairs.select(F.col("src").alias("doc_id")).distinct()
-    own = texts.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("src"), F.lit(None).cast("bigint").alias("dst"), "text")
-    other = pairs.join(texts.withColumnRenamed("doc_id", "dst"), "dst").select("src", "dst", "text")
+    pairs = store(spark, pairs, "candidate-pairs")
+    ends = pairs.select(F.col("src").alias("doc_id"), F.lit(True).alias("first")).unionByName(
+        pairs.select(F.col("dst").alias("doc_id"), F.lit(False).alias("first")))
+    ends = ends.groupBy("doc_id").agg(F.bool_or("first").alias("first"))
+    texts = store(spark, docs.select("doc_id", "text").join(ends, "doc_id"), "candidate-texts")
+    own = texts.where("first").select(F.col("doc_id").alias("src"), F.lit(None).cast("bigint").alias("dst"), "text")
+    other = pairs.join(texts.select(F.col("doc_id").alias("dst"), "text"), "dst").select("src", "dst", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, left = None, None
@@ -231,33 +236,66 @@ def group_similar(spark: SparkSession, docs: DataFrame, words: int = WORDS, perc
     hubs = members.groupBy("shingle").agg(F.min(F.struct("place", "size", "node")).alias("hub"))
     spokes = members.join(hubs, "shingle").where((F.col("node") != F.col("hub.node")) & _may_link(
         F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place"), percent)).select("node", F.col("hub.node").alias("other"))
-    links = store(spark, verify(docs, by_id(direct.unionByName(spokes)), levels, words, percent), "text-links")
+    links = store(spark, verify(spark, docs, by_id(direct.unionByName(spokes)), levels, words, percent), "text-links")
     labels = connected_components(links)
     if not members.isEmpty():
-        links = store(spark, _links_past_hubs(docs, members, hubs, first, labels, by_id, levels, words, percent), "text-links")
+        links = store(spark, links_past_hubs(spark, docs, members, hubs, first, labels, words, percent), "text-links")
         if not links.isEmpty():
             labels = connected_components(links.unionByName(labels.select(F.col("node").alias("src"), F.col("component").alias("dst"))))
     return (sets.join(first, "node", "left").join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))
 
 
-def _links_past_hubs(docs: DataFrame, members: DataFrame, hubs: DataFrame, first: DataFrame, labels: DataFrame, by_id,
-                     levels: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Links of the members that share no component with their group's hub."""
-    group = first.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        "node", F.coalesce("component", "first_id").alias("component"))
-    placed = members.join(group, "node")
-    hub_groups = hubs.select("shingle", F.col("hub.node").alias("node")).join(group, "node").select("shingle", F.col("component").alias("hub_component"))
-    apart = placed.join(hub_groups, "shingle").where("component != hub_component").drop("hub_component")
-    a, b = apart.alias("a"), placed.alias("b")
+def links_past_hubs(spark: SparkSession, docs: DataFrame, members: DataFrame, hubs: DataFrame, first: DataFrame, labels: DataFrame,
+                    words: int, percent: int) -> DataFrame:
+    """(src, dst) links of the members that share no component with their group's hub.
 
-    def column(name: str) -> tuple[Column, Column]:
-        return F.col(f"a.{name}"), F.col(f"b.{name}")
-
-    (size, other_size), (place, other_place) = column("size"), column("place")
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
-                   & _may_link(size, place, other_size, other_place, percent))
-    return verify(docs, by_id(pairs.select(F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct()), levels, words, percent)
+    Groups whose hubs are linked form one family.  Its outsiders meet all its members in
+    blocks, so each text is sent once per block and no pair becomes a row.
+    """
+    placed = first.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+        "node", "first_id", F.coalesce("component", "first_id").alias("component"))
+    hub_family = hubs.select("shingle", F.col("hub.node").alias("node")).join(placed, "node").select("shingle", F.col("component").alias("family"))
+    family = store(spark, members.select("shingle", "node").join(hub_family, "shingle").select("family", "node").distinct().join(placed, "node"), "families")
+    outside = F.col("component") != F.col("family")
+    sizes = family.groupBy("family").agg(F.count(F.when(outside, 1)).alias("outsiders"), F.count(F.lit(1)).alias("all")).where("outsiders > 0").select(
+        "family", F.ceil(F.col("outsiders") / FAMILY_BLOCK).cast("int").alias("rows"), F.ceil(F.col("all") / FAMILY_BLOCK).cast("int").alias("columns"))
+    family = family.join(sizes, "family")
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    asking = family.where(outside).withColumn("row", block("rows")).withColumn("column", every("columns")).withColumn("asks", F.lit(True))
+    asked = family.withColumn("column", block("columns")).withColumn("row", every("rows")).withColumn("asks", F.lit(False))
+    dealt = asking.unionByName(asked).select("family", "row", "column", "asks", F.col("first_id").alias("doc_id"), "component")
+    wanted = dealt.select("doc_id").distinct()
+    texts = store(spark, docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "family-texts")
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        asks, ids, component = (group.column(c).to_numpy() for c in ("asks", "doc_id", "component"))
+        sets = list(shingle_sets(group.column("text").chunk(0), words))
+        sizes = np.array([len(s) for s in sets])
+        known = np.flatnonzero(~asks)
+        shingles = np.concatenate([sets[i] for i in known] or [np.zeros(0, np.uint64)])
+        owner = np.repeat(np.arange(len(known)), sizes[known])
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], owner[order]
+        links = []
+        for i in np.flatnonzero(asks):
+            low, high = np.searchsorted(shingles, sets[i], "left"), np.searchsorted(shingles, sets[i], "right")
+            count = high - low
+            held = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            both = np.bincount(owner[held], minlength=len(known))
+            linked = known[100 * both >= percent * (sizes[i] + sizes[known] - both)]
+            _, one = np.unique(component[linked], return_index=True)       # one link joins a whole component
+            links.extend((ids[i], ids[j]) for j in linked[one] if component[j] != component[i])
+        return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
+
+    return dealt.join(texts, "doc_id").groupBy("family", "row", "column").applyInArrow(compare, "src bigint, dst bigint")
 
 
 def keep_one_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
