@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from stratalake.session import read_input
 
@@ -20,7 +20,8 @@ TEMPER = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 BUDGET = 0.6
 #: Topic of a text: the first whose marker it holds.
 TOPIC_MARKERS = {"licensing": ("License", "Copyright"), "contacts": ("@",), "tables": (" | ",)}
-BROADCAST_CELLS = 20_000
+#: Up to this many cells are raked in one task and broadcast.
+FEW_CELLS = 20_000
 SALTS = 32
 
 
@@ -57,8 +58,15 @@ def _targets(cells: DataFrame, dim: str, given: Mapping[str, float] | None, budg
         dim, (F.col("wish") / F.nullif("all_wish", F.lit(0.0)) * F.col("all_have") * budget).alias("want"))
 
 
+def _with_drawn(cells: DataFrame, dim: str, few: bool) -> DataFrame:
+    """Add ``drawn``, the weight of all cells with the same ``dim``; a short table stays in its one task."""
+    if few:
+        return cells.withColumn("drawn", F.sum("weight").over(Window.partitionBy(dim)))
+    return cells.join(cells.groupBy(dim).agg(F.sum("weight").alias("drawn")), dim)
+
+
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, budget: float = BUDGET,
-         tolerance: float = 1e-3, rounds: int = 25) -> DataFrame:
+         few: bool = True, tolerance: float = 1e-3, rounds: int = 25) -> DataFrame:
     """Add ``weight``, the tokens to draw from each cell, never more than the cell has.
 
     Rounds end once no cell's chance moves by more than ``tolerance``.  Targets that no
@@ -70,11 +78,10 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
         cells = cells.join(wanted.withColumnRenamed("want", f"want_{dim}"), dim)
     cells = cells.withColumn("weight", F.col("tokens") * F.lit(budget)).checkpoint()
     for _ in range(rounds):
-        moved = cells.withColumn("before", F.col("weight"))
+        moved = (cells.coalesce(1) if few else cells).withColumn("before", F.col("weight"))
         for dim in DIMENSIONS:
-            sums = moved.groupBy(dim).agg(F.sum("weight").alias("drawn"))
             scaled = F.col("weight") * F.coalesce(F.col(f"want_{dim}") / F.nullif("drawn", F.lit(0.0)), F.lit(0.0))
-            moved = moved.join(sums, dim).withColumn("weight", F.least(scaled, F.col("tokens").cast("double"))).drop("drawn")
+            moved = _with_drawn(moved, dim, few).withColumn("weight", F.least(scaled, F.col("tokens").cast("double"))).drop("drawn")
         moved = moved.checkpoint()
         shift = moved.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.col("tokens"))).first()[0]
         cells = moved.drop("before")
@@ -94,8 +101,9 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
     """
     measured = _measured(docs)
     cells = measured.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0").select("cell.*", "tokens").checkpoint()
-    chances = rake(cells, targets, budget).select(F.struct(*DIMENSIONS).alias("cell"), (F.col("weight") / F.col("tokens")).alias("chance"))
-    if cells.count() <= BROADCAST_CELLS:
+    few = cells.count() <= FEW_CELLS
+    chances = rake(cells, targets, budget, few).select(F.struct(*DIMENSIONS).alias("cell"), (F.col("weight") / F.col("tokens")).alias("chance"))
+    if few:
         joined = measured.join(F.broadcast(chances), "cell", "left")
     else:  # a cell may hold a third of all rows: deal it out over copies of its chance
         salted = chances.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
