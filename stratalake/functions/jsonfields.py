@@ -7,15 +7,9 @@ from pyspark.sql import types as T
 
 from stratalake.contract import CONTRACT_FIELDS
 
-CORRUPT_COLUMN = "_corrupt_record"
-
-# Every contract key read as text, plus a column that catches records that are
-# not JSON objects.  A string-typed field keeps a JSON string as is and turns a
-# number or object into its compact JSON text.
-CONTRACT_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in CONTRACT_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
+# Every contract key read as text.  A string-typed field keeps a JSON string as
+# is and turns a number or object into its compact JSON text.
+CONTRACT_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in CONTRACT_FIELDS])
 
 # Only the name is read, so an odd ``id`` value cannot spoil the element.
 _ONE_GENRE_SCHEMA = T.StructType([T.StructField("name", T.StringType())])
@@ -29,11 +23,14 @@ def _c(c: Column | str) -> Column:
 def contract_struct(record: Column | str) -> Column:
     """Parse a raw record once into a struct of the 16 contract fields as text.
 
-    The ``_corrupt_record`` field is non-null when the text is not valid JSON
-    or not a JSON object (``null``, ``42``, ``"x"``, arrays, truncated text).
+    NULL when the text is not exactly one JSON object: truncated or single-quoted
+    text, ``NaN`` values, text after the object, ``null``, ``42``, ``"x"``, arrays.
+    The record is read as the only element of an array, since a parser that
+    reads a lone value stops at its end and misses what follows.
     """
-    return F.from_json(_c(record), CONTRACT_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    one = F.from_json(F.concat(F.lit("["), _c(record), F.lit("]")), T.ArrayType(CONTRACT_SCHEMA),
+                      {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(one) == 1, F.get(one, F.lit(0)))
 
 
 def first_json_name(c: Column | str) -> Column:

@@ -30,13 +30,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalize(linked.unionByName(own))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node in ``edges`` (columns src, dst).
 
     The component id is the smallest node of the component.
     """
     current = _normalize(edges.select("src", "dst")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt

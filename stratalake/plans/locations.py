@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from stratalake.contract import CONTRACT_FIELDS, GOLD_KEYS, NORMALIZED_FIELDS, SILVER_FIELDS
-from stratalake.functions.jsonfields import CORRUPT_COLUMN, contract_struct
+from stratalake.functions.jsonfields import contract_struct
 from stratalake.functions.numeric import coordinate
 from stratalake.functions.text import normalize_text
 from stratalake.operators.records import assign_files, meta_totals
@@ -53,7 +53,7 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # The parse runs inside a generator so the optimizer cannot copy it into the
     # filter below: each record is parsed exactly once.
     parsed = records.select(*keep, F.inline(F.array(F.struct(contract_struct("record").alias("_r")))))
-    return (parsed.where(F.col("_r").isNotNull() & F.col(f"_r.{CORRUPT_COLUMN}").isNull())
+    return (parsed.where(F.col("_r").isNotNull())
             .select(*keep, *[F.col(f"_r.{k}").alias(k) for k in CONTRACT_FIELDS]))
 
 

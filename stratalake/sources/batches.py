@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+#: What Spark says of a batch whose own files are at fault.
+UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE", "is not a Parquet file", "UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
+
 
 def append_batches(spark: SparkSession, batch_paths: list[str], fmt: str = "parquet") -> tuple[DataFrame, list[str]]:
     """Union batches in the given order; the first readable batch fixes the schema.
 
     Later batches are matched by column position and cast to the first
-    batch's types; duplicates are kept.  A batch whose files cannot be read is
-    reported (second result) and skipped.  Only schemas are read here; the
+    batch's types; duplicates are kept.  A batch with a file that cannot be read is
+    reported (second result) and skipped as a whole; any other error, such as
+    missing access, stops the job.  Only schemas are read here; the
     data is scanned once by the resulting plan.
     """
     first = None
@@ -19,8 +23,10 @@ def append_batches(spark: SparkSession, batch_paths: list[str], fmt: str = "parq
     skipped: list[str] = []
     for path in batch_paths:
         try:
-            schema = spark.read.format(fmt).load(path).schema   # reads footers only
-        except Exception:
+            schema = spark.read.option("mergeSchema", "true").format(fmt).load(path).schema   # reads every footer
+        except Exception as error:
+            if not any(sign in str(error) for sign in UNREADABLE):   # no access, or storage down
+                raise
             skipped.append(path)
             continue
         if first is None:

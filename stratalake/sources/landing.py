@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 LANDED_SCHEMA = "value string, source string, load_date date"
@@ -11,10 +12,16 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed file: source, load_date, file_name, text.
 
     Partition folders give source and load_date with fixed types, so a source
-    named like a number keeps its text.
+    named like a number keeps its text.  A root that no load has reached yet
+    has no files.
     """
-    df = (spark.read.schema(LANDED_SCHEMA).option("pathGlobFilter", "*.json")
-          .text(root, wholetext=True))
+    try:
+        df = (spark.read.schema(LANDED_SCHEMA).option("pathGlobFilter", "*.json")
+              .text(root, wholetext=True))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "source string, load_date date, file_name string, text string")
     return df.select("source", "load_date",
                      F.col("_metadata.file_name").alias("file_name"),
                      F.col("value").alias("text"))

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def stream_files(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``file_glob`` as a stream, oldest files first.
+def stream_files(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Parquet files matching ``file_glob`` in ``folder`` as a stream, oldest files first.
 
-    The schema comes from the files themselves (a footer read), since
-    streaming sources need it up front.
+    A match may also be a folder of part files, as large tables are stored.  The
+    schema comes from the files themselves (a footer read), since streaming
+    sources need it up front.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+    stream = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    try:
+        schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+        return stream.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":       # no file of that name: a folder
+            raise
+    path = f"{folder.rstrip('/')}/{file_glob}"
+    return stream.schema(spark.read.parquet(path).schema).parquet(path)
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -15,10 +15,6 @@ from stratalake.session import read_input, run_dir
 from stratalake.streaming.common import BatchTable, run_available, stream_files
 
 ROW_KEYS = ["source", "load_date", "page", "pos", "fetched_at"]
-# Lateness the streams tolerate before state for a key is dropped.  Pages
-# arrive at most about a day after their load, and records are stored in
-# arrival order, so three days keeps every row.
-LOAD_LATENESS = "3 days"
 
 
 def _trigger(df_writer, checkpoint: str):
@@ -28,8 +24,12 @@ def _trigger(df_writer, checkpoint: str):
 # --------------------------------------------------------------------------- record dedup
 
 def dedup_records(records: DataFrame) -> DataFrame:
-    """Each fetched record once: copies share source, load date, page, pos and fetch time."""
-    return records.withWatermark("fetched_at", LOAD_LATENESS).dropDuplicates(ROW_KEYS)
+    """Each fetched record once: copies share source, load date, page, pos and fetch time.
+
+    There is no watermark: a backfill may deliver any load date at any time, so the
+    state store keeps the keys of all records seen.
+    """
+    return records.dropDuplicates(ROW_KEYS)
 
 
 def start_record_dedup(records: DataFrame, out: str, checkpoint: str):
@@ -42,13 +42,9 @@ def start_record_dedup(records: DataFrame, out: str, checkpoint: str):
 def silver_stream(records: DataFrame) -> DataFrame:
     """Cleaned silver rows per load date; rows equal in every column within a date once.
 
-    The dedup key carries the load date as event time, so state for a load
-    date is dropped once the stream is well past it.
+    Rows count however late their load date arrives, so no state expires.
     """
-    cleaned = clean_records(records, keep=("load_date",))
-    cleaned = cleaned.withColumn("_load_ts", F.to_timestamp("load_date"))
-    return (cleaned.withWatermark("_load_ts", LOAD_LATENESS)
-            .dropDuplicates(["_load_ts", "load_date", *SILVER_FIELDS]))
+    return clean_records(records, keep=("load_date",)).dropDuplicates(["load_date", *SILVER_FIELDS])
 
 
 def start_bronze_to_silver(records: DataFrame, out: str, checkpoint: str):

@@ -104,3 +104,13 @@ def test_append_batches_by_position_skipping_unreadable(spark, scratch):
     assert out.columns == ["id", "v"]
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b"), (2, "b")]
     assert skipped == [f"{scratch}/b3"]
+
+
+def test_a_batch_with_one_bad_file_is_skipped_as_a_whole(spark, scratch):
+    """The bad file is made up: text under a Parquet name."""
+    from stratalake.sources.batches import append_batches
+    for name in ("a", "b"):
+        spark.range(4).repartition(2).write.parquet(f"{scratch}/{name}")
+    spark.createDataFrame([("not parquet",)], "value string").coalesce(1).write.mode("append").text(f"{scratch}/b")
+    rows, skipped = append_batches(spark, [f"{scratch}/a", f"{scratch}/b"])
+    assert skipped == [f"{scratch}/b"] and rows.count() == 4

@@ -81,3 +81,19 @@ def test_votes_by_genre_hourly_counts_each_id_once(spark, data_root):
                         first_json_name("genres").alias("genre"))
                 .groupBy("window_start", "genre").count())
     assert as_bag(got.select("window_start", "genre", "votes").collect()) == as_bag(expected.collect())
+
+
+def test_a_load_date_delivered_a_week_late_counts(spark, scratch):
+    """Three deliveries, the oldest load date last; the table is a folder of part files."""
+    days = [DAY, DAY + dt.timedelta(days=1), DAY - dt.timedelta(days=7)]
+    parts = [rows_for([listing(i) for i in range(7)], day=d, fetched=dt.datetime.combine(d, dt.time(2), dt.timezone.utc)) for d in days]
+    for rows in parts:
+        spark.createDataFrame(rows, RECORDS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/brewery_records.parquet")
+    records = stream_files(spark, scratch, "brewery_records.parquet", max_files_per_trigger=1)
+    run_available(S.start_record_dedup(records, f"{scratch}/dedup", f"{scratch}/c1"))
+    run_available(S.start_bronze_to_silver(records, f"{scratch}/silver", f"{scratch}/c2"))
+    gold = BatchTable(f"{scratch}/gold")
+    run_available(S.start_gold_locations(records, gold, f"{scratch}/c3"))
+    assert spark.read.parquet(f"{scratch}/dedup").count() == 21
+    assert spark.read.parquet(f"{scratch}/silver").count() == 21
+    assert gold.read_latest(spark, ["load_date", "brewery_type", "country", "state", "city"]).groupBy().sum("breweries_count").first()[0] == 21

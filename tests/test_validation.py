@@ -76,3 +76,15 @@ def test_quarantine_reasons(spark):
     got = {r["pos"]: (r["reason"], r["copies"]) for r in V.quarantine_reasons(recs).collect()}
     assert got == {0: (None, 2), 1: ("unparsable", 1), 2: ("not_object", 1), 3: ("missing_key", 1),
                    4: ("bad_type", 1), 5: ("null_required", 1), 6: (None, 1)}
+
+
+def test_silver_and_validation_accept_the_same_records(spark):
+    """The records are made up: each breaks JSON in its own way, or not at all."""
+    from pyspark.sql import functions as F
+    from stratalake.functions.jsonfields import contract_struct
+    from stratalake.quality.validation import record_checks
+    good = ['{"id":"a"}', '\n\t{"id":"a"}', ' {"id":1.5} ']
+    bad = ["{'id':\"a\"}", '{"id":NaN}', '{"id":"a"} x', '{"id":"a"},{"id":"b"}', '{"id":"a"', "null", "42", "[1]", ""]
+    rows = spark.createDataFrame([(r,) for r in good + bad], "record string")
+    got = record_checks(rows).select("record", "is_object", contract_struct("record").isNotNull().alias("silver")).collect()
+    assert {r["record"]: (r["is_object"], r["silver"]) for r in got} == {r: (r in good, r in good) for r in good + bad}
