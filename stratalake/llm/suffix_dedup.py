@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratalake.llm.scratch import store
+from stratalake.llm.scratch import Stored, store, store_parts
 from stratalake.llm.wordhash import mix64
 from stratalake.session import read_input, ship_package
 
@@ -38,7 +38,8 @@ _INVERSES = np.cumprod(np.concatenate([[np.uint64(1)], np.full(PIECE + 4 * PASSA
 _CODES = mix64(np.arange(1, 257, dtype=np.uint64) * _STEP)
 _PLACE_BITS = np.uint64(20)
 
-SUFFIX = np.dtype([("gram", "u8"), ("reach", "u8"), ("doc", "i8"), ("place", "i4")])
+#: 32 bits of the first bytes' fingerprint, beyond those that chose the shard, and 48 of the reach's.
+SUFFIX = np.dtype([("gram", "u4"), ("reach", "u8"), ("doc", "i8"), ("place", "i4")])
 RUN = np.dtype([("hash", "u8"), ("doc", "i8"), ("place", "i4")])
 COVERED, EDGE, LEVEL = 0, 1, 2
 
@@ -84,6 +85,16 @@ def sample_suffixes(data: np.ndarray, lead: int = 0) -> tuple[np.ndarray, np.nda
     return place, grams[place], reach, first + lead, np.append(first[1:], len(chosen)) + lead
 
 
+def _pack(rows: np.ndarray) -> bytes:
+    """``rows`` byte by byte, all first bytes in front, so that shuffles and files compress them."""
+    return np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), rows.itemsize).T.tobytes()
+
+
+def _unpack(packed: list[bytes], kind: np.dtype) -> np.ndarray:
+    parts = [np.frombuffer(p, np.uint8).reshape(kind.itemsize, -1).T for p in packed]
+    return np.concatenate(parts).reshape(-1).view(kind) if parts else np.zeros(0, kind)
+
+
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
@@ -92,29 +103,31 @@ PACKED = "shard int, kind int, rows binary"
 
 
 def _first_seen(rows: np.ndarray, keys: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(rows sorted by ``keys`` and doc, which are the first of their keys, doc of that first)."""
-    rows = rows[np.lexsort((rows["place"], rows["doc"], *[rows[k] for k in reversed(keys)]))]
+    """(order by ``keys`` and doc, which rows in it are the first of their keys, doc of that first)."""
+    order = np.lexsort((rows["doc"], *[rows[k] for k in reversed(keys)]))
+    rows = rows[order]
     first = np.zeros(len(rows), bool)
     first[:1] = True
     for key in keys:
         first[1:] |= rows[key][1:] != rows[key][:-1]
-    return rows, first, rows["doc"][np.flatnonzero(first)][np.cumsum(first) - 1]
+    return order, first, rows["doc"][np.flatnonzero(first)][np.cumsum(first) - 1]
 
 
-def _deal(rows: np.ndarray, keys: tuple[str, ...], shards: int) -> pa.RecordBatch:
-    """``rows`` packed by shard of their first key.
+def _deal(rows: np.ndarray, fingerprint: np.ndarray, keys: tuple[str, ...], shards: int) -> pa.RecordBatch:
+    """``rows``, in the order of their texts, packed by shard of their ``fingerprint``.
 
     Repeats of an earlier document in the same task are answered here.  They pass on under
     negative shards, so a passage in very many documents loads no single task.
     """
-    rows, _, holder = _first_seen(rows, keys)
-    shard = (rows[keys[0]] >> np.uint64(33)).astype(np.int64) % shards
-    answered = holder < rows["doc"]
+    order, _, holder = _first_seen(rows, keys)
+    answered = np.empty(len(rows), bool)
+    answered[order] = holder < rows["doc"][order]
+    shard = (fingerprint >> np.uint64(33)).astype(np.int64) % shards
     shard[answered] = -1 - rows["doc"][answered] % shards
-    order = np.argsort(shard, kind="stable")
+    order = np.argsort(shard.astype(np.int16) if shards < 1 << 15 else shard, kind="stable")
     shard, rows = shard[order], rows[order]
     cuts = np.flatnonzero(np.diff(shard, prepend=shard[:1] - 1))
-    packed = [part.tobytes() for part in np.split(rows, cuts[1:])] if len(rows) else []
+    packed = [_pack(part) for part in np.split(rows, cuts[1:])] if len(rows) else []
     return pa.RecordBatch.from_arrays([pa.array(shard[cuts], pa.int32()), pa.array([LEVEL] * len(cuts), pa.int32()), pa.array(packed, pa.binary())],
                                       ["shard", "kind", "rows"])
 
@@ -122,20 +135,21 @@ def _deal(rows: np.ndarray, keys: tuple[str, ...], shards: int) -> pa.RecordBatc
 def suffix_lists(docs: DataFrame, shards: int) -> DataFrame:
     """The sampled suffixes of each task's texts, dealt out by their first bytes."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [], 0
+        waiting, prints, held = [], [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for start, lead, piece in _pieces(_bytes(text)):
                     place, gram, reach, _, _ = sample_suffixes(piece, lead)
                     rows = np.empty(len(place), SUFFIX)
-                    rows["gram"], rows["reach"], rows["doc"], rows["place"] = gram, reach, doc, place + start
+                    rows["gram"], rows["reach"], rows["doc"], rows["place"] = gram & np.uint64(0xFFFFFFFF), reach >> np.uint64(16), doc, place + start
                     waiting.append(rows)
+                    prints.append(gram)
                     held += len(rows)
                 if held > 1_000_000:
-                    yield _deal(np.concatenate(waiting), ("gram", "reach"), shards)
-                    waiting, held = [], 0
+                    yield _deal(np.concatenate(waiting), np.concatenate(prints), ("gram", "reach"), shards)
+                    waiting, prints, held = [], [], 0
         if held:
-            yield _deal(np.concatenate(waiting), ("gram", "reach"), shards)
+            yield _deal(np.concatenate(waiting), np.concatenate(prints), ("gram", "reach"), shards)
 
     return docs.mapInArrow(sample, PACKED)
 
@@ -147,33 +161,38 @@ def merge_scan(group: pa.Table) -> pa.Table:
     stay.  Gives the repeated places, the places where a passage may begin or end, and the
     new sorted list, without repeats.
     """
-    parts = [np.frombuffer(r.as_py(), SUFFIX) for r in group.column("rows")]
-    if group.column("shard")[0].as_py() < 0:        # repeats that their task found
-        return group.select(["shard", "kind", "rows"]).set_column(1, "kind", pa.array([COVERED] * len(parts), pa.int32()))
-    kinds = np.repeat(group.column("kind").to_numpy(), [len(p) for p in parts])
-    rows = np.concatenate(parts)
-    order = np.lexsort((rows["place"], rows["doc"], rows["reach"], rows["gram"]))
-    kinds = kinds[order]
-    rows, first, holder = _first_seen(rows, ("gram", "reach"))
-    new = kinds == LEVEL
-    covered = new & (holder < rows["doc"])
-    starts = np.flatnonzero(np.diff(rows["gram"], prepend=~rows["gram"][:1]))
-    sizes = np.diff(np.append(starts, len(rows)))
-    several = np.add.reduceat(first.astype(np.int64), starts) > 1
-    apart = np.minimum.reduceat(rows["doc"], starts) < np.maximum.reduceat(rows["doc"], starts)
-    asked = np.logical_or.reduceat(new & ~covered, starts)
-    edge = np.repeat(several & apart & asked, sizes) & ~covered
+    packed = group.column("rows").to_pylist()
     shard = group.column("shard")[0].as_py()
-    out = [(COVERED, rows[covered]), (EDGE, rows[edge]), (LEVEL, rows[first & (kinds != 4)])]
-    return pa.table({"shard": pa.array([shard] * 3, pa.int32()), "kind": pa.array([k for k, _ in out], pa.int32()),
-                     "rows": pa.array([np.ascontiguousarray(r).tobytes() for _, r in out], pa.binary())})
+
+    def places(rows: np.ndarray) -> np.ndarray:
+        rows = rows.copy()
+        rows["gram"], rows["reach"] = 0, 0
+        return rows
+
+    if shard < 0:                                   # repeats that their task found
+        out = [(COVERED, places(_unpack(packed, SUFFIX)))]
+    else:
+        rows = _unpack(packed, SUFFIX)
+        kinds = np.repeat(group.column("kind").to_numpy(), [len(p) // SUFFIX.itemsize for p in packed])
+        order, first, holder = _first_seen(rows, ("gram", "reach"))
+        rows, new = rows[order], kinds[order] == LEVEL
+        covered = new & (holder < rows["doc"])
+        starts = np.flatnonzero(np.diff(rows["gram"].astype(np.int64), prepend=-1))
+        sizes = np.diff(np.append(starts, len(rows)))
+        several = np.add.reduceat(first.astype(np.int64), starts) > 1
+        apart = np.minimum.reduceat(rows["doc"], starts) < np.maximum.reduceat(rows["doc"], starts)
+        asked = np.logical_or.reduceat(new & ~covered, starts)
+        edge = np.repeat(several & apart & asked, sizes) & ~covered
+        out = [(COVERED, places(rows[covered])), (EDGE, places(rows[edge])), (LEVEL, rows[first & (kinds[order] != 4)])]
+    return pa.table({"shard": pa.array([shard] * len(out), pa.int32()), "kind": pa.array([k for k, _ in out], pa.int32()),
+                     "rows": pa.array([_pack(r) for _, r in out], pa.binary())})
 
 
 def scan_batches(spark: SparkSession, docs: DataFrame, batches: int, shards: int) -> DataFrame:
     """(doc_id, place, kind) of every repeated place and every edge, batch by batch."""
     bounds = sorted(set(docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)))
     limits = [None, *bounds, None]
-    levels: list[tuple[int, DataFrame]] = []        # (batches in it, sorted suffix list)
+    levels: dict[int, Stored] = {}                  # sorted suffix lists by the number of batches in them
     found = None
     for low, high in zip(limits[:-1], limits[1:]):
         part = docs
@@ -182,24 +201,28 @@ def scan_batches(spark: SparkSession, docs: DataFrame, batches: int, shards: int
         if high is not None:
             part = part.where(F.col("doc_id") <= int(high))
         size, merging = 1, []
-        while size in [s for s, _ in levels if s not in merging]:
+        while size in levels:
             merging.append(size)
             size *= 2
         rows = suffix_lists(part, shards)
-        for level_size, level in levels:
-            rows = rows.unionByName(level.withColumn("kind", F.lit(3 if level_size in merging else 4)))
+        for level_size, level in levels.items():
+            rows = rows.unionByName(level.table.where(F.col("kind") == LEVEL).withColumn("kind", F.lit(3 if level_size in merging else 4)))
         scanned = rows.groupBy("shard").applyInArrow(merge_scan, PACKED)
         if high is None:                            # no batch follows that would need the list
             scanned = scanned.where(F.col("kind") != LEVEL)
-        scanned = store(spark, scanned, "suffix-scan")
-        levels = [(s, l) for s, l in levels if s not in merging] + [(size, scanned.where(F.col("kind") == LEVEL))]
-        notes = scanned.where(F.col("kind") != LEVEL)
+        scanned = store_parts(spark, scanned, "suffix-scan", "kind")
+        for merged in merging:
+            levels.pop(merged).drop(LEVEL)
+        levels[size] = scanned
+        notes = scanned.table.where(F.col("kind") != LEVEL)
         found = notes if found is None else found.unionByName(notes)
+    for level in levels.values():
+        level.drop(LEVEL)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for kind, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                rows = np.frombuffer(packed, SUFFIX)
+                rows = _unpack([packed], SUFFIX)
                 yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(rows["doc"])), pa.array(rows["place"] * 2 + kind, pa.int32())], ["doc_id", "note"])
 
     return found.select("kind", "rows").mapInArrow(unpack, "doc_id bigint, note int")
@@ -221,13 +244,14 @@ def edge_runs(noted: DataFrame, shards: int) -> DataFrame:
                     rows["hash"], rows["doc"], rows["place"] = _span_hash(_prefix_sums(piece), runs, runs + PASSAGE), doc, runs + start
                     parts.append(rows)
             if parts:
-                yield _deal(np.concatenate(parts), ("hash",), shards)
+                rows = np.concatenate(parts)
+                yield _deal(rows, rows["hash"], ("hash",), shards)
 
     def compare(group: pa.Table) -> pa.Table:
-        rows = np.concatenate([np.frombuffer(r.as_py(), RUN) for r in group.column("rows")])
+        rows = _unpack(group.column("rows").to_pylist(), RUN)
         if group.column("shard")[0].as_py() >= 0:
-            rows, _, holder = _first_seen(rows, ("hash",))
-            rows = rows[holder < rows["doc"]]
+            order, _, holder = _first_seen(rows, ("hash",))
+            rows = rows[order][holder < rows["doc"][order]]
         return pa.table({"doc_id": pa.array(np.ascontiguousarray(rows["doc"])), "note": pa.array(rows["place"] * 2 + EDGE, pa.int32())})
 
     return noted.mapInArrow(cut, PACKED).groupBy("shard").applyInArrow(compare, "doc_id bigint, note int")
