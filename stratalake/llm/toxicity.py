@@ -206,22 +206,22 @@ def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, labe
     texts.sort()
     insults = learn_insults(*([set(r["words"].split(" ")) for r in texts if r["label"] == v] for v in (1, 0)))
     grammar = ToxicGrammar(insults)
-    rows = weigh_texts(sample.withColumnRenamed("label", "doc_id"), grammar).groupBy("doc_id", "weight").count().collect()
-    counts = np.array([r["count"] for r in rows])
-    grammar.slope, grammar.offset = fit_curve(np.repeat([r["weight"] for r in rows], counts), np.repeat([r["doc_id"] for r in rows], counts))
+    rows = weigh_texts(sample, grammar, "label").collect()
+    grammar.slope, grammar.offset = fit_curve(np.array([r["weight"] for r in rows]), np.array([r["label"] for r in rows]))
     return grammar
 
 
-def weigh_texts(docs: DataFrame, grammar: ToxicGrammar) -> DataFrame:
+def weigh_texts(docs: DataFrame, grammar: ToxicGrammar, key: str = "doc_id") -> DataFrame:
+    """``key`` and the weight of its matched clauses for every row of ``docs``."""
     insults = grammar.insults
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = ToxicGrammar(insults)
         for batch in batches:
             weights = [own.weight(t) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())], ["doc_id", "weight"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())], [key, "weight"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(weigh, "doc_id bigint, weight double")
+    return docs.select(F.col(key).cast("bigint"), "text").mapInArrow(weigh, f"{key} bigint, weight double")
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, grammar: ToxicGrammar) -> DataFrame:
