@@ -30,7 +30,8 @@ def contract_struct(record: Column | str) -> Column:
     """
     one = F.from_json(F.concat(F.lit("["), _c(record), F.lit("]")), T.ArrayType(CONTRACT_SCHEMA),
                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when(F.size(one) == 1, F.get(one, F.lit(0)))
+    # Named through a lambda, so that asking for its size does not parse the text again.
+    return F.get(F.transform(F.array(one), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
 
 
 def first_json_name(c: Column | str) -> Column:
