@@ -69,7 +69,9 @@ def extend_history(history: DataFrame | None, versions: DataFrame, day: dt.date,
 
     An id whose latest run ended at the previous load date with the same
     content has that run extended to ``day``; otherwise a new run starts with
-    the next version number.  Runs of ids absent on ``day`` stay closed.
+    the next version number.  Runs of ids absent on ``day`` stay closed.  Ids
+    merged up to ``day`` or later already stay as they are, so a repeated merge
+    changes nothing.
     """
     day_lit = F.lit(day).cast("date")
     if history is None:
@@ -77,7 +79,7 @@ def extend_history(history: DataFrame | None, versions: DataFrame, day: dt.date,
                                F.lit(1).alias("version"), "content")
     latest = history.groupBy("id").agg(
         F.max_by(F.struct("valid_from", "valid_to", "version", "content"), "version").alias("_l"))
-    joined = versions.join(latest, "id", "left")
+    joined = versions.join(latest, "id", "left").where(F.col("_l").isNull() | (F.col("_l.valid_to") < day_lit))
     prev = F.lit(previous_day).cast("date")
     continues = (F.col("_l.valid_to") == prev) & (F.col("_l.content") == F.col("content"))
     continues = F.coalesce(continues, F.lit(False))

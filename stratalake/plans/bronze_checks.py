@@ -18,7 +18,7 @@ from stratalake.quality import validation as V
 from stratalake.session import read_input, run_dir
 from stratalake.sinks.landing import LANDED_COLUMNS
 from stratalake.sources.files import json_array_scan
-from stratalake.sources.landing import read_landed_records
+from stratalake.sources.landing import LOAD, published_loads, read_landed_records
 
 
 def placed_records(records: DataFrame, api_meta: DataFrame | None = None) -> DataFrame:
@@ -144,7 +144,7 @@ def run_folder_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     api_meta = read_input(spark, tables_dir, "api_meta")
     root = f"{run_dir(spark, 'folder_bytes')}/bronze"
     land_loads(spark, records, api_meta, root)
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(root)
-               .select("length", "source", "load_date"))
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(f"{root}/files")
+               .select("length", *LOAD).join(published_loads(spark, root), LOAD, "left_semi"))
     return listing.groupBy("source", "load_date").agg(
         F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files"))

@@ -37,7 +37,7 @@ def publish_layers(spark: SparkSession, tables_dir: str, base: str) -> dict[str,
     land_loads(spark, records, api_meta, f"{base}/bronze", day)
     write_silver(silver_locations(records, day, run_ts), f"{base}/silver")
     write_gold(gold_locations(read_silver(spark, f"{base}/silver"), run_ts), f"{base}/gold")
-    return {"bronze": (f"{base}/bronze", "json"), "silver": (f"{base}/silver", "parquet"),
+    return {"bronze": (f"{base}/bronze", "landed"), "silver": (f"{base}/silver", "parquet"),
             "gold": (f"{base}/gold", "parquet")}
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from stratalake.contract import CONTRACT_FIELDS, GOLD_KEYS, NORMALIZED_FIELDS, SILVER_FIELDS
-from stratalake.functions.jsonfields import contract_struct
 from stratalake.functions.numeric import coordinate
 from stratalake.functions.text import normalize_text
 from stratalake.operators.records import assign_files, meta_totals
@@ -27,7 +26,7 @@ from stratalake.quality import validation as V
 from stratalake.session import read_input, run_dir
 from stratalake.sinks import landing as landing_sink
 from stratalake.sinks.tables import ensure_declared_table, overwrite_declared, overwrite_partitioned, read_table
-from stratalake.sources.landing import read_landed_records
+from stratalake.sources.landing import parse_records, read_landed_records
 
 SILVER_SCHEMA = T.StructType(
     [T.StructField(c, T.DoubleType() if c in ("longitude", "latitude") else T.StringType())
@@ -44,19 +43,6 @@ GOLD_SCHEMA = T.StructType(
 
 # --------------------------------------------------------------------------- cleaning
 
-def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Raw record text -> the 16 contract fields as text, one parse per row.
-
-    Rows whose record is not a JSON object (unparsable, ``null``, ``42``,
-    ``"x"``, arrays) are dropped.  ``keep`` names input columns to carry along.
-    """
-    # The parse runs inside a generator so the optimizer cannot copy it into the
-    # filter below: each record is parsed exactly once.
-    parsed = records.select(*keep, F.inline(F.array(F.struct(contract_struct("record").alias("_r")))))
-    return (parsed.where(F.col("_r").isNotNull())
-            .select(*keep, *[F.col(f"_r.{k}").alias(k) for k in CONTRACT_FIELDS]))
-
-
 def clean_fields(fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver cleaning of the contract fields (no run time, no deduplication).
 
@@ -156,7 +142,7 @@ def land_load(spark: SparkSession, records: DataFrame, api_meta: DataFrame,
         raise MissingTotal(f"no total for source {source} on {load_date}")
     rows = records.where((F.col("source") == source) & (F.col("load_date") == F.lit(load_date)))
     placed = assign_files(rows)
-    landing_sink.write_landed(spark, placed, root)
+    landing_sink.write_landed(spark, placed, root, totals)
     return placed
 
 
@@ -167,10 +153,11 @@ def land_loads(spark: SparkSession, records: DataFrame, api_meta: DataFrame,
     Pairs whose planning reply lacks a total are not landed (validation then
     scores them as failed).
     """
-    rows = records if load_date is None else records.where(F.col("load_date") == F.lit(load_date))
     with_total = meta_totals(api_meta).where(F.col("total").isNotNull()).select("source", "load_date")
-    rows = rows.join(with_total, ["source", "load_date"], "left_semi")
-    landing_sink.write_landed(spark, assign_files(rows), root)
+    if load_date is not None:
+        records, with_total = (df.where(F.col("load_date") == F.lit(load_date)) for df in (records, with_total))
+    rows = records.join(with_total, ["source", "load_date"], "left_semi")
+    landing_sink.write_landed(spark, assign_files(rows), root, with_total)
 
 
 def check_landed(landed: DataFrame) -> DataFrame:

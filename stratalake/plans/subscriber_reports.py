@@ -12,6 +12,7 @@ from stratalake.operators import latest as LT
 from stratalake.operators.graph import connected_components
 from stratalake.query.layers import sql_over_view
 from stratalake.session import read_input, run_dir
+from stratalake.sinks.tables import read_version, write_version
 
 
 # --------------------------------------------------------------------------- subscriptions
@@ -50,8 +51,8 @@ def current_subscriptions(subscriptions: DataFrame) -> DataFrame:
 def current_subscription_per_user(spark: SparkSession, subscriptions: DataFrame, base: str) -> DataFrame:
     """Upsert the current subscription per user into a table, then count users per plan and status."""
     path = f"{base}/current_subscriptions"
-    LT.merge_latest(None, current_subscriptions(subscriptions), "user_id").write.mode("overwrite").parquet(path)
-    current = LT.latest_view(spark.read.parquet(path), "user_id")
+    merged = LT.merge_latest(read_version(spark, path), current_subscriptions(subscriptions), "user_id")
+    current = LT.latest_view(write_version(spark, merged, path), "user_id")
     return current.groupBy("plan", "status").agg(F.count(F.lit(1)).alias("users"))
 
 
@@ -76,13 +77,11 @@ def user_profiles_batch(users: DataFrame) -> DataFrame:
                              count_as="deliveries")
 
 
-def latest_user_profiles(spark: SparkSession, users: DataFrame, base: str,
-                         current: DataFrame | None = None) -> DataFrame:
+def latest_user_profiles(spark: SparkSession, users: DataFrame, base: str) -> DataFrame:
     """Upsert deliveries into the current users table keyed by user_id and return it."""
-    merged = LT.merge_latest(current, user_profiles_batch(users), "user_id", count_as="deliveries")
     path = f"{base}/current_users"
-    merged.write.mode("overwrite").parquet(path)
-    return LT.latest_view(spark.read.parquet(path), "user_id", "deliveries")
+    merged = LT.merge_latest(read_version(spark, path), user_profiles_batch(users), "user_id", count_as="deliveries")
+    return LT.latest_view(write_version(spark, merged, path), "user_id", "deliveries")
 
 
 # --------------------------------------------------------------------------- votes

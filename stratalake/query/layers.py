@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratalake.sources.landing import read_landed_listings
+
 LAYERS = ("bronze", "silver", "gold")
 _TEMPLATE = re.compile(r"\{\{\s*table\s*\}\}")
 
@@ -23,7 +25,8 @@ class UnknownLayer(ValueError):
 def layer_sql(spark: SparkSession, layers: dict[str, tuple[str, str]], layer: str, template: str) -> DataFrame:
     """Run a SQL template against a layer registered as ``<layer>_data``.
 
-    ``layers`` maps a layer name to (path, format).  The layer name is matched
+    ``layers`` maps a layer name to (path, format), where ``landed`` is the format of
+    landed bronze loads and gives every record that is a JSON object.  The layer name is matched
     in any letter case; ``{{table}}`` in the template is replaced by the view
     name before Spark parses it.  The view is lazy, so filters and column
     choices of the query still reach the scan, and it is replaced on every
@@ -36,6 +39,10 @@ def layer_sql(spark: SparkSession, layers: dict[str, tuple[str, str]], layer: st
     path, fmt = known[key]
     view = f"{key}_data"
     fmt = fmt.lower()
-    reader = spark.read.option("multiLine", "true") if fmt == "json" else spark.read
-    reader.format(fmt).load(path).createOrReplaceTempView(view)
+    if fmt == "landed":
+        data = read_landed_listings(spark, path)
+    else:
+        reader = spark.read.option("multiLine", "true") if fmt == "json" else spark.read
+        data = reader.format(fmt).load(path)
+    data.createOrReplaceTempView(view)
     return spark.sql(_TEMPLATE.sub(view, template))

@@ -1,21 +1,26 @@
 """Land raw records as numbered, dated JSON-array files.
 
-Layout: ``<root>/source=<S>/load_date=<YYYY-MM-DD>/PART_<n>_AT_<yyyy_mm_dd>.json``.
+Layout: ``<root>/files/source=<S>/load_date=<YYYY-MM-DD>/attempt=<A>/PART_<n>_AT_<yyyy_mm_dd>.json``.
 Each file is one JSON array with one element per line, elements byte for byte
 as the API sent them, at most 1,000 per file.
 
+Every landing is an attempt with folders of its own.  Once all its files are
+written, one row per load in ``<root>/published`` names it, and from then on
+readers see this attempt alone.  A shorter extract thus leaves nothing of the
+longer one before it, and a landing that stops midway changes nothing.
+
 Spark's built-in writers name their own part files, so the files are written
 by a Python data source writer (``format("bronze_json_array")``).  Rows arrive
 hash-partitioned by file and sorted by position, so each task streams whole
 files with bounded memory.  A file is first written under a hidden temporary
-name and then renamed into place, so readers never see half a file, and a
-retried task (or a rerun after a stop) rewrites the same names with the same
-content.  Storage goes through ``pyarrow.fs``, so the root may be a local or
-shared path or an object-store URI.
+name and then renamed into place, so a retried task rewrites the same names
+with the same content.  Storage goes through ``pyarrow.fs``; the root may be
+any path that Spark reads, and one without a scheme lies where Spark finds it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -30,19 +35,27 @@ def filesystem_for(root: str):
     from pyarrow import fs as pafs
     if root.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
+    if root.startswith(("s3a://", "s3n://")):       # Hadoop's names for the same store
+        root = "s3://" + root.split("://", 1)[1]
     if "://" in root:
         return pafs.FileSystem.from_uri(root)
     return pafs.LocalFileSystem(), root
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system on which Spark finds it."""
+    plain = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return plain.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(plain).toString()
+
+
 class _FilesWritten(WriterCommitMessage):
     def __init__(self, files: list[str]):
         self.files = files
 
 
 class _BronzeArrayWriter(DataSourceWriter):
-    def __init__(self, root: str):
-        self.root = root
+    def __init__(self, root: str, attempt: str):
+        self.root, self.attempt = root, attempt
 
     def write(self, rows):
         filesystem, base = filesystem_for(self.root)
@@ -64,13 +77,15 @@ class _BronzeArrayWriter(DataSourceWriter):
             if key != current:
                 close()
                 current = key
-                folder = f"{base}/source={row['source']}/load_date={row['load_date'].isoformat()}"
+                folder = f"{base}/source={row['source']}/load_date={row['load_date'].isoformat()}/attempt={self.attempt}"
                 filesystem.create_dir(folder, recursive=True)
                 final = f"{folder}/{row['file_name']}"
                 tmp = f"{folder}/.{row['file_name']}.{uuid.uuid4().hex}.tmp"
                 out = filesystem.open_output_stream(tmp)
                 out.write(b"[\n")
                 count = 0
+            if "\n" in row["record"]:
+                raise ValueError(f"a record of {row['source']} holds a line break; landed files hold one record per line")
             if count:
                 out.write(b",\n")
             out.write(row["record"].encode("utf-8"))
@@ -86,7 +101,7 @@ class _BronzeArrayWriter(DataSourceWriter):
 
 
 class BronzeArraySource(DataSource):
-    """Write-only data source for landed bronze files (option ``path``)."""
+    """Write-only data source for landed bronze files (options ``path`` and ``attempt``)."""
 
     @classmethod
     def name(cls):
@@ -96,7 +111,7 @@ class BronzeArraySource(DataSource):
         return "source string, load_date date, file_name string, record_index int, record string"
 
     def writer(self, schema, overwrite):
-        return _BronzeArrayWriter(self.options["path"])
+        return _BronzeArrayWriter(self.options["path"], self.options["attempt"])
 
 
 def register(spark: SparkSession) -> None:
@@ -106,14 +121,16 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(BronzeArraySource)
 
 
-def write_landed(spark: SparkSession, placed: DataFrame, root: str) -> None:
-    """Write rows placed by ``assign_files`` as bronze JSON-array files under ``root``.
+def write_landed(spark: SparkSession, placed: DataFrame, root: str, loads: DataFrame) -> None:
+    """Land rows placed by ``assign_files`` under ``root``, replacing each of ``loads``.
 
-    Existing files of the same name are replaced; a rerun on the same extract
-    yields exactly the same files.
+    ``loads`` holds the (source, load_date) pairs that this landing answers for.  One
+    without rows is then empty, whatever was landed for it before.
     """
     register(spark)
+    attempt = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     ordered = (placed.select(*LANDED_COLUMNS)
                .repartition("source", "load_date", "file_name")
                .sortWithinPartitions("source", "load_date", "file_name", "record_index"))
-    ordered.write.format(FORMAT_NAME).mode("append").option("path", root).save()
+    ordered.write.format(FORMAT_NAME).mode("append").option("path", f"{qualified(spark, root)}/files").option("attempt", attempt).save()
+    loads.select("source", "load_date", F.lit(attempt).alias("attempt")).coalesce(1).write.mode("append").parquet(f"{root}/published")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -89,3 +92,25 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     (df.write.format("jdbc").mode("overwrite")
        .option("url", url).option("dbtable", table).option("truncate", "true")
        .options(**(properties or {})).save())
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The version of the table at ``path`` that was published last, or None before the first."""
+    try:
+        last = spark.read.schema("version string").parquet(f"{path}/published").agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.parquet(f"{path}/versions/{last}")
+
+
+def write_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` as the next version of the table at ``path`` and read it back.
+
+    ``df`` may read the version before it.  Readers see the new one only once it is whole.
+    """
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{path}/versions/{version}")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/published")
+    return spark.read.parquet(f"{path}/versions/{version}")

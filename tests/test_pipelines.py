@@ -96,3 +96,23 @@ def test_layer_sql(spark, scratch):
     assert again["n"] == 2
     with pytest.raises(UnknownLayer):
         layer_sql(spark, layers, "platinum", "SELECT 1")
+
+
+def test_layer_sql_on_every_layer(spark, scratch):
+    """Odd elements, made up here, hide neither their neighbours nor the columns."""
+    odd = ["null", "42", '{"id": "trunc']
+    recs = spark.createDataFrame(rows_for([listing(0), *odd, listing(1)]), RECORDS_SCHEMA)
+    L.land_loads(spark, recs, spark.createDataFrame(meta_for(5), META_SCHEMA), f"{scratch}/bronze")
+    L.write_silver(L.silver_locations(recs, DAY, T), f"{scratch}/silver")
+    L.write_gold(L.gold_locations(L.read_silver(spark, f"{scratch}/silver"), T), f"{scratch}/gold")
+    layers = {"bronze": (f"{scratch}/bronze", "landed"), "silver": (f"{scratch}/silver", "parquet"), "gold": (f"{scratch}/gold", "parquet")}
+    for layer in ("Bronze", "silver"):
+        assert {r["id"] for r in layer_sql(spark, layers, layer, "SELECT id FROM {{table}}").collect()} == {"id-0", "id-1"}
+    assert layer_sql(spark, layers, "GOLD", "SELECT breweries_count FROM {{table}}").first()[0] == 2
+
+
+def test_refresh_without_totals_gives_an_empty_gold_table(spark, scratch):
+    recs = spark.createDataFrame(rows_for([listing(0)]), RECORDS_SCHEMA)
+    meta = spark.createDataFrame(meta_for(None), META_SCHEMA)
+    assert L.full_refresh(spark, recs, meta, DAY, T, scratch).count() == 0
+    assert [tuple(r) for r in L.gated_promotion(spark, recs, meta, f"{scratch}/replay").collect()] == [("s1", DAY, 1, False)]

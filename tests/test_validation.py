@@ -69,6 +69,27 @@ def test_landing_round_trip_and_rerun(spark, scratch):
     assert [(r["file_name"], r["records"]) for r in bad] == [("PART_2_AT_2026_11_01.json", 202)]
 
 
+def test_shorter_extract_replaces_the_longer_one(spark, scratch):
+    root = f"{scratch}/bronze"
+    meta = spark.createDataFrame(meta_for(1200), META_SCHEMA)
+    long, short = (spark.createDataFrame(rows_for([listing(i) for i in range(n)]), RECORDS_SCHEMA) for n in (1200, 900))
+    land_loads(spark, long, meta, root)
+    land_loads(spark, short, meta, root)
+    assert read_landed_records(spark, root).count() == 900
+    land_loads(spark, short.limit(0), meta, root)
+    assert read_landed_records(spark, root).count() == 0
+
+
+def test_stopped_landing_changes_nothing(spark, scratch):
+    root = f"{scratch}/bronze"
+    meta = spark.createDataFrame(meta_for(3), META_SCHEMA)
+    land_loads(spark, spark.createDataFrame(rows_for([listing(i) for i in range(3)]), RECORDS_SCHEMA), meta, root)
+    broken = [listing(i) for i in range(1500)] + ["{\n}"]        # made up: a record over two lines cannot be landed
+    with pytest.raises(Exception, match="line break"):
+        land_loads(spark, spark.createDataFrame(rows_for(broken), RECORDS_SCHEMA), meta, root)
+    assert read_landed_records(spark, root).count() == 3
+
+
 def test_quarantine_reasons(spark):
     records = [listing(0), "not json", "[1]", {"id": "x"}, listing(4, name=3), listing(5, city=None),
                dict(listing(6), extra="ok")]
