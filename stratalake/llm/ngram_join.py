@@ -3,7 +3,8 @@
 The join is exact.  Every set of shingles is sorted by several global orders, each with
 rare shingles first.  By the prefix principle two similar sets share one of their first
 few shingles under every order.  The first order finds candidates, the others sift them,
-and whole sets are compared only for pairs that pass all.
+and whole sets are compared only for pairs that pass all.  A text travels only to partners
+that the outlines of both sets, a few bits a shingle, do not rule out.
 
 Equal sets are one node from the start.  A shingle in the prefix of many sets first links
 each of them to one hub, the set with the fewest rarer shingles.  Only sets that stay
@@ -31,7 +32,8 @@ ORDERS = 3
 COUNTER_BITS = 17
 #: Prefix groups up to this size are paired directly, larger ones through a hub.
 DIRECT_GROUP = 32
-#: Outsiders and members of a family that meet in one task.
+#: Outsiders and members of a family that meet in one task, as outlines and as texts.
+OUTLINE_BLOCK = 4000
 FAMILY_BLOCK = 1000
 #: Shingles counted this often above their bucket's noise skip the grouping by task.
 HOT = 10_000
@@ -59,6 +61,63 @@ def set_print(shingles: np.ndarray) -> int:
     return int(mix64(whole).astype(np.int64)[0])
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """One to two bits a shingle: whether an odd number of shingles falls on each place.
+
+    Outlines of two sets differ in at most as many bits as the sets differ in shingles.
+    """
+    places = max(64, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((mix64(shingles) & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _widths(outlines: list[bytes]) -> np.ndarray:
+    return np.array([len(o) for o in outlines], np.int64)
+
+
+def _stack(outlines: list[bytes], rows: np.ndarray) -> np.ndarray:
+    """Outlines of one width as rows of 64-bit values."""
+    return np.frombuffer(b"".join([outlines[i] for i in rows]), np.uint64).reshape(len(rows), -1)
+
+
+def _fold(outlines: np.ndarray, width: int) -> np.ndarray:
+    """Each row's outline as a set of at most ``width`` bytes has it; widths differ by a factor of 2 at most."""
+    half = outlines.shape[1] // 2
+    return outlines if 8 * outlines.shape[1] <= width else outlines[:, :half] ^ outlines[:, half:]
+
+
+def _within(apart: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets that differ in at least ``apart`` shingles can be similar."""
+    return (100 + percent) * apart <= (100 - percent) * (sizes + other_sizes)
+
+
+def possible_pairs(left: list[bytes], left_sizes: np.ndarray, right: list[bytes], right_sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets of each left outline and the right one beside it may be similar."""
+    possible = np.zeros(len(left), bool)
+    widths = np.stack([_widths(left), _widths(right)], axis=1)
+    for a, b in np.unique(widths, axis=0):
+        if max(a, b) <= 2 * min(a, b):              # others differ too much in size
+            rows = np.flatnonzero((widths == (a, b)).all(axis=1))
+            apart = np.bitwise_count(_fold(_stack(left, rows), b) ^ _fold(_stack(right, rows), a)).sum(axis=1, dtype=np.int64)
+            possible[rows] = _within(apart, left_sizes[rows], right_sizes[rows], percent)
+    return possible
+
+
+def possible_partners(asks: list[bytes], ask_sizes: np.ndarray, known: list[bytes], known_sizes: np.ndarray,
+                      percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each asking outline, in one or more parts, the known ones whose sets may be similar to its own."""
+    widths, known_widths = _widths(asks), _widths(known)
+    for b in np.unique(known_widths):
+        partners = np.flatnonzero(known_widths == b)
+        held = _stack(known, partners)
+        for a in np.intersect1d(widths, [b // 2, b, 2 * b]):
+            rows = np.flatnonzero(widths == a)
+            theirs = _fold(held, a)
+            for row, own in zip(rows, _fold(_stack(asks, rows), b)):
+                apart = np.bitwise_count(theirs ^ own).sum(axis=1, dtype=np.int64)
+                yield row, partners[_within(apart, ask_sizes[row], known_sizes[partners], percent)]
+
+
 def ordered_prefix(shingles: np.ndarray, levels: np.ndarray, order: int, percent: int) -> np.ndarray:
     """The shingles that a similar set must share one of, under global order number ``order``.
 
@@ -82,22 +141,25 @@ def similar(left: np.ndarray, right: np.ndarray, levels: np.ndarray, percent: in
 
 
 def measure_sets(spark: SparkSession, docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, n_shingles, node) of every row, and how common each bucket's shingles are."""
+    """(doc_id, n_shingles, node, outline) of every row, and how common each bucket's shingles are."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["counter", "doc_id", "n_shingles", "node"]
+        names = ["counter", "doc_id", "n_shingles", "node", "outline"]
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
-            sizes, prints = [], []
+            sizes, prints, outlines = [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
                 prints.append(set_print(shingles) if len(shingles) else None)
+                outlines.append(outline(shingles) if len(shingles) else None)
                 np.add.at(counts, _bucket(shingles), 1)
-            yield pa.RecordBatch.from_arrays([pa.array([False] * len(batch)), batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64())], names)
+            yield pa.RecordBatch.from_arrays([pa.array([False] * len(batch)), batch.column(0), pa.array(sizes, pa.int64()),
+                                              pa.array(prints, pa.int64()), pa.array(outlines, pa.binary())], names)
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(used), bool)), pa.array(used), pa.array(counts[used]), pa.nulls(len(used), pa.int64())], names)
+        yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(used), bool)), pa.array(used), pa.array(counts[used]),
+                                          pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.binary())], names)
 
     slim = docs.select(F.col("doc_id").cast("bigint"), "text")
-    measured = store(spark, slim.mapInArrow(measure, "counter boolean, doc_id bigint, n_shingles bigint, node bigint"), "shingle-sets")
+    measured = store(spark, slim.mapInArrow(measure, "counter boolean, doc_id bigint, n_shingles bigint, node bigint, outline binary"), "shingle-sets")
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
     for bucket, count in measured.where("counter").groupBy("doc_id").agg(F.sum("n_shingles")).collect():
         counts[bucket] = count
@@ -187,6 +249,21 @@ def _may_link(size, place, other_size, other_place, percent: int):
     return ((100 + percent) * rest >= percent * total) & ((100 + percent) * other_rest >= percent * total)
 
 
+def sift(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The (src, dst) rows of ``pairs`` that the outlines of both sets do not rule out."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = batch.column(2).to_pylist(), batch.column(4).to_pylist()
+            possible = possible_pairs(left, batch.column(3).to_numpy(), right, batch.column(5).to_numpy(), percent)
+            yield batch.select(["src", "dst"]).filter(pa.array(possible))
+
+    def of(end: str) -> DataFrame:
+        return outlines.select(F.col("doc_id").alias(end), F.col("outline").alias(f"{end}_outline"), F.col("n_shingles").alias(f"{end}_size"))
+
+    both = pairs.join(of("src"), "src").join(of("dst"), "dst")
+    return both.select("src", "dst", "src_outline", "src_size", "dst_outline", "dst_size").mapInArrow(check, "src bigint, dst bigint")
+
+
 def verify(spark: SparkSession, docs: DataFrame, pairs: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
     """The (src, dst) rows of ``pairs``, given by doc_id, whose texts are similar."""
     pairs = store(spark, pairs, "candidate-pairs")
@@ -219,12 +296,16 @@ def group_similar(spark: SparkSession, docs: DataFrame, words: int = WORDS, perc
     Texts link when 100 * intersection >= percent * union of their shingle sets.  The
     component is the smallest doc_id reachable by links.  Null texts and texts without words
     link with nothing.  Ids must be unique; a row without an id has no component of its own.
+    ``percent`` must be over 50.
     """
+    if percent <= 50:
+        raise ValueError(f"percent must be over 50, not {percent}")
     ship_package(spark)
     sets, levels = measure_sets(spark, docs, words)
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = store(spark, find_candidates(docs, levels, words, percent, shards), "prefix-groups")
     first = sets.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    outlines = sets.select("doc_id", "n_shingles", "outline")
 
     def by_id(pairs: DataFrame) -> DataFrame:
         """Nodes as the smallest doc_id that has them; each pair once, ``src`` from ``node``."""
@@ -236,41 +317,64 @@ def group_similar(spark: SparkSession, docs: DataFrame, words: int = WORDS, perc
     hubs = members.groupBy("shingle").agg(F.min(F.struct("place", "size", "node")).alias("hub"))
     spokes = members.join(hubs, "shingle").where((F.col("node") != F.col("hub.node")) & _may_link(
         F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place"), percent)).select("node", F.col("hub.node").alias("other"))
-    links = store(spark, verify(spark, docs, by_id(direct.unionByName(spokes)), levels, words, percent), "text-links")
+    links = store(spark, verify(spark, docs, sift(by_id(direct.unionByName(spokes)), outlines, percent), levels, words, percent), "text-links")
     labels = connected_components(links)
     if not members.isEmpty():
-        links = store(spark, links_past_hubs(spark, docs, members, hubs, first, labels, words, percent), "text-links")
+        links = store(spark, links_past_hubs(spark, docs, outlines, members, hubs, first, labels, words, percent), "text-links")
         if not links.isEmpty():
             labels = connected_components(links.unionByName(labels.select(F.col("node").alias("src"), F.col("component").alias("dst"))))
-    return (sets.join(first, "node", "left").join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
+    return (sets.drop("outline").join(first, "node", "left").join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))
 
 
-def links_past_hubs(spark: SparkSession, docs: DataFrame, members: DataFrame, hubs: DataFrame, first: DataFrame, labels: DataFrame,
-                    words: int, percent: int) -> DataFrame:
-    """(src, dst) links of the members that share no component with their group's hub.
+def deal_blocks(family: DataFrame, size: int) -> DataFrame:
+    """Rows of ``family`` dealt out so that every asking row meets every asked one of its family once.
 
-    Groups whose hubs are linked form one family.  Its outsiders meet all its members in
-    blocks, so each text is sent once per block and no pair becomes a row.
+    A (family, row, column) block has about ``size`` rows of either kind.
     """
-    placed = first.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        "node", "first_id", F.coalesce("component", "first_id").alias("component"))
-    hub_family = hubs.select("shingle", F.col("hub.node").alias("node")).join(placed, "node").select("shingle", F.col("component").alias("family"))
-    family = store(spark, members.select("shingle", "node").join(hub_family, "shingle").select("family", "node").distinct().join(placed, "node"), "families")
-    outside = F.col("component") != F.col("family")
-    sizes = family.groupBy("family").agg(F.count(F.when(outside, 1)).alias("outsiders"), F.count(F.lit(1)).alias("all")).where("outsiders > 0").select(
-        "family", F.ceil(F.col("outsiders") / FAMILY_BLOCK).cast("int").alias("rows"), F.ceil(F.col("all") / FAMILY_BLOCK).cast("int").alias("columns"))
-    family = family.join(sizes, "family")
+    sizes = family.groupBy("family").agg(F.count(F.when(F.col("asks"), 1)).alias("rows"), F.count(F.when(~F.col("asks"), 1)).alias("columns"))
+    sizes = sizes.where("rows > 0").select("family", *(F.ceil(F.col(c) / size).cast("int").alias(c) for c in ("rows", "columns")))
 
     def block(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+        return F.array(F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int"))
 
     def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        return F.sequence(F.lit(0), F.col(count) - 1)
 
-    asking = family.where(outside).withColumn("row", block("rows")).withColumn("column", every("columns")).withColumn("asks", F.lit(True))
-    asked = family.withColumn("column", block("columns")).withColumn("row", every("rows")).withColumn("asks", F.lit(False))
-    dealt = asking.unionByName(asked).select("family", "row", "column", "asks", F.col("first_id").alias("doc_id"), "component")
+    family = family.join(sizes.where("columns > 0"), "family")
+    family = family.withColumn("row", F.explode(F.when(F.col("asks"), block("rows")).otherwise(every("rows"))))
+    return family.withColumn("column", F.explode(F.when(F.col("asks"), every("columns")).otherwise(block("columns")))).drop("rows", "columns")
+
+
+def links_past_hubs(spark: SparkSession, docs: DataFrame, outlines: DataFrame, members: DataFrame, hubs: DataFrame, first: DataFrame,
+                    labels: DataFrame, words: int, percent: int) -> DataFrame:
+    """(src, dst) links of the members that share no component with their group's hub.
+
+    Groups whose hubs are linked form one family.  Its outsiders meet all its members in
+    blocks, first as outlines.  Texts follow only for those with a possible partner, once
+    per block, so no pair becomes a row.
+    """
+    placed = first.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+        "node", F.col("first_id").alias("doc_id"), F.coalesce("component", "first_id").alias("component"))
+    hub_family = hubs.select("shingle", F.col("hub.node").alias("node")).join(placed, "node").select("shingle", F.col("component").alias("family"))
+    family = store(spark, members.select("shingle", "node").join(hub_family, "shingle").select("family", "node").distinct().join(placed, "node").drop("node"), "families")
+    outside = family.where(F.col("component") != F.col("family")).withColumn("asks", F.lit(True))
+
+    def meet(group: pa.Table) -> pa.Table:
+        asks, ids, component, sizes = (group.column(c).to_numpy() for c in ("asks", "doc_id", "component", "n_shingles"))
+        drawn = group.column("outline").to_pylist()
+        asking, known = np.flatnonzero(asks), np.flatnonzero(~asks)
+        hits = np.zeros(len(asks), bool)
+        for i, found in possible_partners([drawn[i] for i in asking], sizes[asking], [drawn[i] for i in known], sizes[known], percent):
+            found = known[found]
+            found = found[component[found] != component[asking[i]]]
+            hits[found] = True
+            hits[asking[i]] |= len(found) > 0
+        return group.select(["family", "doc_id", "component", "asks"]).filter(pa.array(hits))
+
+    dealt = deal_blocks(outside.unionByName(family.withColumn("asks", F.lit(False))), OUTLINE_BLOCK)
+    met = dealt.join(outlines, "doc_id").groupBy("family", "row", "column").applyInArrow(meet, "family bigint, doc_id bigint, component bigint, asks boolean")
+    dealt = deal_blocks(store(spark, met.distinct(), "possible-partners"), FAMILY_BLOCK)
     wanted = dealt.select("doc_id").distinct()
     texts = store(spark, docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "family-texts")
 

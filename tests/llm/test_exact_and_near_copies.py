@@ -95,9 +95,26 @@ def test_groups_beyond_the_direct_size_link_the_same_texts(spark, monkeypatch):
     wanted = expected_groups(rows)
     monkeypatch.setattr(ngram_join, "DIRECT_GROUP", 2)
     monkeypatch.setattr(ngram_join, "FAMILY_BLOCK", 5)
+    monkeypatch.setattr(ngram_join, "OUTLINE_BLOCK", 7)
     assert groups_of(ngram_join.group_similar(spark, frame)) == wanted
 
 
+def test_outlines_rule_out_no_similar_sets():
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in (1, 3, 60, 64, 65, 130, 1000, 1030):
+        base = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        sets += [base, base[:max(1, int(size * 0.86))], np.append(base, rng.integers(0, 1 << 63, size // 7, dtype=np.uint64)),
+                 rng.integers(0, 1 << 63, size, dtype=np.uint64)]
+    drawn, sizes = [ngram_join.outline(s) for s in sets], np.array([len(s) for s in sets])
+    found = {(i, j) for i, some in ngram_join.possible_partners(drawn, sizes, drawn, sizes, 85) for j in some}
+    both = [(i, j) for i in range(len(sets)) for j in range(len(sets))]
+    beside = ngram_join.possible_pairs([drawn[i] for i, _ in both], sizes[[i for i, _ in both]], [drawn[j] for _, j in both], sizes[[j for _, j in both]], 85)
+    assert found == {pair for pair, possible in zip(both, beside) if possible}
+    linked = {(i, j) for i, j in both if 100 * len(np.intersect1d(sets[i], sets[j])) >= 85 * len(np.union1d(sets[i], sets[j]))}
+    assert len(linked) > len(sets) and linked <= found and (20, 23) not in found
+
+
 def expected_repeats(rows):
     seen, out = set(), {}
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
