@@ -86,14 +86,25 @@ def unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.array(usable), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def join_rows(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the components of each row in ``a`` and the one beside it in ``b``; ``root`` has every row's first one."""
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low < high
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def bucket_links(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, keys: np.ndarray, table: int, side: np.ndarray,
                  threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """(links of each row, smallest linked id of each row) within one bucket or pair of blocks.
+    """(links of each row, smallest id of its component) within one bucket or pair of blocks.
 
     A pair counts only in the first table where its keys meet.  ``side`` is 0 for rows that
     meet each other, else 1 and 2 for blocks that meet across.
     """
-    links, root = np.zeros(len(ids), np.int64), ids.copy()
+    links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     left = np.flatnonzero(side < 2)
     right = np.flatnonzero(side != 1)
     for low in range(0, len(left), 512):
@@ -105,11 +116,12 @@ def bucket_links(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, keys:
             fresh &= ~(keys[a, :table] == keys[b, :table]).any(axis=1)
         a, b = a[fresh], b[fresh]
         np.add.at(links, a, copies[b])
-        np.minimum.at(root, a, ids[b])
         if side.any():
             np.add.at(links, b, copies[a])
-            np.minimum.at(root, b, ids[a])
-    return links, root
+        join_rows(root, a, b)
+    smallest = ids.copy()
+    np.minimum.at(smallest, root, ids)
+    return links, smallest[root]
 
 
 def link_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL,

@@ -81,3 +81,22 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert 0.9 * wanted <= found <= wanted
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (500, 501, 502, 503))
     assert got[504]["component_id"] == 3 and not got[504]["kept"]
+
+
+def test_vectors_linked_through_others_share_a_component(spark):
+    """Made-up directions in a plane, 20 degrees apart, whose ids are shuffled along each chain."""
+    rng = np.random.default_rng(5)
+    units = {}
+    for chain in range(30):
+        plane = np.linalg.qr(rng.normal(size=(64, 2)))[0]
+        for place, vec_id in enumerate(rng.permutation(6)):
+            turn = math.radians(20 * place)
+            units[10 * chain + int(vec_id)] = plane @ [math.cos(turn), math.sin(turn)]
+    ids = sorted(units)
+    linked = np.array([units[i] for i in ids]) @ np.array([units[i] for i in ids]).T >= 0.9
+    wanted = np.array(ids)
+    while (smaller := np.where(linked, wanted, wanted.max()).min(axis=1)).tolist() != wanted.tolist():
+        wanted = smaller
+    frame = spark.createDataFrame([(i, units[i].tolist()) for i in ids], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["component_id"], r["kept"]) for r in vector_dedup.link_vectors(spark, frame, key_bits=1, recall=0.999999).collect()}
+    assert got == {i: (c, i == c) for i, c in zip(ids, wanted.tolist())}
