@@ -3,7 +3,7 @@
 A clause's words become symbols: insult, threat, target, negation, report or other.
 Small transducers, composed into one, rewrite and weigh the symbols: an insult after
 a negation or inside reported speech counts little, one aimed at somebody counts more,
-and a threat counts only with a target.  A text's weight is the sum over its matched
+and a threat counts only with a target, which may stand before or after it.  A text's weight is the sum over its matched
 clauses, turned into a probability by a curve fitted to labelled texts.
 
 Function words are listed below.  Insults are learned as word stems from labelled
@@ -27,10 +27,12 @@ from stratalake.llm.folds import hash_sample, held_out
 from stratalake.session import read_input, ship_package
 
 #: English, German, French and Spanish function words of the grammar.
-TARGETS = ("you your you're u he she they them du dich dir ihr euch sie er tu toi te vous il elle ils tú ti usted ustedes él ella ellos").split()
+TARGETS = ("you your you're u he she they him her them du dich dir ihr euch sie er tu toi te vous il elle ils tú ti usted ustedes él ella ellos").split()
 NEGATIONS = "not never no isn't aren't don't nicht kein keine nie ne pas jamais nunca ningún".split()
 REPORTS = "said says called calls wrote quoted reported sagte nannte schrieb dit appelé écrit dijo llamó escribió".split()
-THREATS = ("kill", "murder", "strangle", "umbringen", "töten", "tuer", "matar")
+THREATS = ("kill kills killed killing murder murders murdered murdering strangle strangles strangled strangling "
+           "umbringen umbringe umbringst umbringt umzubringen umgebracht töten töte tötest tötet getötet "
+           "tuer tuerai tueras tuera tuerons tuerez tueront matar mato mataré matarás matará mataremos matarán matando").split()
 #: Labelled texts per class from which insults are learned.
 TEXTS_PER_LABEL = 4000
 STEM_LENGTHS = range(4, 9)
@@ -71,21 +73,26 @@ class Composed:
         return out
 
 
+def aiming() -> Transducer:
+    """Aims every insult and threat that comes after a target."""
+    target = Transducer({(0, "target"): (1, "target")})
+    for symbol, aimed in (("insult", "aimed insult"), ("threat", "aimed threat"), ("weak threat", "weak")):
+        target.arcs[1, symbol] = 1, aimed
+    return target
+
+
 def clause_grammar(reach: int = 3) -> Composed:
     """Negation weakens the next ``reach`` words, reported speech the rest of its clause."""
-    negation, report, target = Transducer(), Transducer(), Transducer()
+    negation, report = Transducer(), Transducer()
+    weaker = {"insult": "weak", "threat": "weak threat"}
     for left in range(reach + 1):
         negation.arcs[left, "negation"] = reach, "other"
         for symbol in ("insult", "threat", "target", "report", "other"):
-            weak = "weak" if left and symbol in ("insult", "threat") else symbol
-            negation.arcs[left, symbol] = max(0, left - 1), weak
+            negation.arcs[left, symbol] = max(0, left - 1), weaker.get(symbol, symbol) if left else symbol
     report.arcs[0, "report"] = 1, "other"
-    for symbol in ("insult", "threat"):
-        report.arcs[1, symbol] = 1, "weak"
-    target.arcs[0, "target"] = 1, "target"
-    target.arcs[1, "insult"] = 1, "aimed insult"
-    target.arcs[1, "threat"] = 1, "aimed threat"
-    return Composed(negation, report, target)
+    for symbol, weak in weaker.items():
+        report.arcs[1, symbol] = 1, weak
+    return Composed(negation, report, aiming())
 
 
 #: What each symbol that leaves the grammar adds to its clause.
@@ -104,7 +111,7 @@ class ToxicGrammar:
         for stem in {*self.insults, *THREATS}:
             self.finder.add_word(stem, len(stem))
         self.finder.make_automaton()
-        self.grammar = clause_grammar()
+        self.grammar, self.backward = clause_grammar(), Composed(aiming())
 
     def _insult(self, word: str) -> float:
         return max((self.insults.get(word[:n], 0.0) for n in STEM_LENGTHS if n <= len(word)), default=0.0)
@@ -126,6 +133,7 @@ class ToxicGrammar:
             words = _WORDS.findall(text, start, done)
             insults = [self._insult(w) for w in words]
             written = self.grammar.run(["insult" if i else self.symbols.get(w, "other") for w, i in zip(words, insults)])
+            written = self.backward.run(written[::-1])[::-1]        # targets that follow
             yield start, done, sum(WEIGHTS.get(s, 0.0) * (i or 1.0) for s, i in zip(written, insults))
 
     def weight(self, text: str | None) -> float:

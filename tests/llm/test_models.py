@@ -46,3 +46,12 @@ def test_context_weighs_insults():
     assert weigh("not this. a blorf") == weigh("a blorf")
     assert weigh("i will kill time") == 0 < weigh("you i will kill")
     assert weigh(None) == weigh("") == weigh("unblorf") == 0
+
+
+def test_threats_count_with_a_target_on_either_side():
+    """The sentences are made up for the test."""
+    weigh = toxicity.ToxicGrammar({"blorf": 1.0}).weight
+    assert weigh("i will kill you") == weigh("you i will kill") == weigh("killing you") > 0
+    assert weigh("what a blorf you are") > weigh("what a blorf")
+    assert weigh("i will not kill you") < weigh("i will kill you")
+    assert weigh("i will kill time. you wait") == weigh("i am not killing time") == 0
