@@ -6,8 +6,8 @@ a negation or inside reported speech counts little, one aimed at somebody counts
 and a threat counts only with a target, which may stand before or after it.  A text's weight is the sum over its matched
 clauses, turned into a probability by a curve fitted to labelled texts.
 
-Function words are listed below.  Insults are learned as word stems from labelled
-texts, since every corpus and language has its own.
+Function words are listed below.  Insults are learned from labelled texts, since every
+corpus and language has its own: as word stems, or whole where a word is too short for one.
 """
 
 from __future__ import annotations
@@ -37,10 +37,20 @@ THREATS = ("kill kills killed killing murder murders murdered murdering strangle
 TEXTS_PER_LABEL = 4000
 STEM_LENGTHS = range(4, 9)
 
+#: Words of the grammar itself, which are never learned as short insults.
+FUNCTION_WORDS = frozenset(TARGETS + NEGATIONS + REPORTS)
+
 _WORDS = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
 
 
+def word_stems(word: str) -> list[str]:
+    """The forms under which a word can be an insult: its stems, or a short word as a whole."""
+    if len(word) < STEM_LENGTHS[0]:
+        return [] if word in FUNCTION_WORDS else [word]
+    return [word[:n] for n in STEM_LENGTHS if n <= len(word)]
+
+
 @dataclass
 class Transducer:
     """Deterministic transducer; a missing arc keeps the state and copies the symbol."""
@@ -114,7 +124,7 @@ class ToxicGrammar:
         self.grammar, self.backward = clause_grammar(), Composed(aiming())
 
     def _insult(self, word: str) -> float:
-        return max((self.insults.get(word[:n], 0.0) for n in STEM_LENGTHS if n <= len(word)), default=0.0)
+        return max((self.insults.get(stem, 0.0) for stem in word_stems(word)), default=0.0)
 
     def matched_clauses(self, text: str) -> Iterator[tuple[int, int, float]]:
         """(start, end, weight) of every clause that holds an insult or threat, in the lower-cased text."""
@@ -126,6 +136,8 @@ class ToxicGrammar:
             first = last - length + 1
             if first < done or first and text[first - 1].isalnum():
                 continue
+            if length < STEM_LENGTHS[0] and text[last + 1:last + 2].isalnum():
+                continue
             start = max((text.rfind(mark, max(done, 0), first) for mark in ".!?;:\n"), default=-1) + 1
             start = max(start, done, 0)
             stop = _CLAUSE_END.search(text, last)
@@ -144,14 +156,14 @@ class ToxicGrammar:
 
 
 def learn_insults(toxic: list[set[str]], clean: list[set[str]], evidence: float = 12.0, cover: int = 4) -> dict[str, float]:
-    """Word stems that mark toxic texts, with weights up to 1; texts are given as sets of words.
+    """Word stems and short words that mark toxic texts, with weights up to 1; texts are given as sets of words.
 
     A stem needs a log-likelihood ratio of ``evidence`` over chance.  Stems are taken in
     order of it while some toxic texts still hold fewer than ``cover`` of those taken, so
     words that merely accompany an insult add nothing.
     """
     def stems(words: set[str]) -> Counter:
-        return Counter(w[:n] for w in words for n in STEM_LENGTHS if n <= len(w))
+        return Counter(stem for w in words for stem in word_stems(w))
 
     holders: dict[str, list[int]] = defaultdict(list)
     seen: Counter = Counter()
@@ -176,7 +188,8 @@ def learn_insults(toxic: list[set[str]], clean: list[set[str]], evidence: float
     found: dict[str, float] = {}
     for *_, stem in sorted(ranked):
         fresh = sum(covered[i] < cover for i in holders[stem])
-        if fresh < 3 or fresh < 0.2 * len(holders[stem]) or any(stem.startswith(f) or f.startswith(stem) for f in found):
+        if fresh < 3 or fresh < 0.2 * len(holders[stem]) or any(
+                min(len(stem), len(f)) >= STEM_LENGTHS[0] and (stem.startswith(f) or f.startswith(stem)) for f in found):
             continue
         for i in holders[stem]:
             covered[i] += 1

@@ -55,3 +55,13 @@ def test_threats_count_with_a_target_on_either_side():
     assert weigh("what a blorf you are") > weigh("what a blorf")
     assert weigh("i will not kill you") < weigh("i will kill you")
     assert weigh("i will kill time. you wait") == weigh("i am not killing time") == 0
+
+
+def test_short_insults_are_learned_as_whole_words():
+    """The insult and the texts are made up for the test."""
+    toxic = [{"you", "zub"} for _ in range(40)]
+    clean = [{"the", "zubin"} for _ in range(40)]
+    insults = toxicity.learn_insults(toxic, clean)
+    assert set(insults) == {"zub"}
+    weigh = toxicity.ToxicGrammar(insults).weight
+    assert weigh("you zub!") > weigh("a zub") > weigh("a zubin") == 0
