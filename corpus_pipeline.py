@@ -25,8 +25,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of similar texts."""
-    return ngram_join.keep_one_each(spark, docs)
+    """Keep the first document of each group of texts that share 80 % of their runs of 5 words."""
+    return ngram_join.keep_one_each(spark, docs, words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

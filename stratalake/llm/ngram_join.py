@@ -402,9 +402,9 @@ def links_past_hubs(spark: SparkSession, docs: DataFrame, outlines: DataFrame, m
     return dealt.join(texts, "doc_id").groupBy("family", "row", "column").applyInArrow(compare, "src bigint, dst bigint")
 
 
-def keep_one_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def keep_one_each(spark: SparkSession, docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that are the first of their group of similar texts, all columns kept."""
-    groups = group_similar(spark, docs)
+    groups = group_similar(spark, docs, words, percent)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id"))
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
 

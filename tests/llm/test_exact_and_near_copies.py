@@ -4,6 +4,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stratalake.llm import exact_dedup, ngram_join, suffix_dedup
 
 
@@ -99,6 +100,16 @@ def test_groups_beyond_the_direct_size_link_the_same_texts(spark, monkeypatch):
     assert groups_of(ngram_join.group_similar(spark, frame)) == wanted
 
 
+def test_the_corpus_drops_texts_that_share_four_fifths_of_their_runs_of_five_words(spark):
+    """Made-up texts: one word of 50 changed leaves 41 of 51 runs shared, one of 40 leaves 31 of 41."""
+    rows = []
+    for size in (50, 40):
+        words = [f"s{size}w{i}" for i in range(size)]
+        rows += [(size, " ".join(words)), (size + 1, " ".join(words[:20] + ["other"] + words[21:]))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [40, 41, 50]
+
+
 def test_outlines_rule_out_no_similar_sets():
     rng = np.random.default_rng(3)
     sets = []
