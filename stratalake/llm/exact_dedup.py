@@ -80,9 +80,22 @@ def label_copies(spark: SparkSession, docs: DataFrame, digest: Callable[[Column]
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text no row with a smaller doc_id holds, all columns kept."""
-    keep = copy_groups(spark, docs).select(F.col("keep_id").alias("_keep_id"))
-    return docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_keep_id")), "left_semi")
+    """One row of ``docs`` for each text, that with the smallest doc_id, all columns kept.
+
+    Of rows that repeat an id and its text, any one stays.
+    """
+    groups = copy_groups(spark, docs).select(F.col("keep_id").alias("_keep_id"), F.col("digest").alias("_digest"), F.col("body").alias("_clash"))
+    same_id = F.col("doc_id").eqNullSafe(F.col("_keep_id"))
+    repeated = store(spark, docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated")), "repeated-ids")
+    if repeated.isEmpty():
+        return docs.join(groups, same_id, "left_semi")
+    # An id that several rows have does not tell which of their texts stays.
+    again = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    body = normalized(F.col("text"))
+    several = docs.join(repeated, again, "left_semi").withColumn("_body", body).withColumn("_own", sha256_bytes(F.col("_body")))
+    same_text = (F.col("_own") == F.col("_digest")) & F.coalesce(F.col("_body") == F.col("_clash"), F.lit(True))
+    several = several.join(groups, same_id & same_text, "left_semi").dropDuplicates(["doc_id", "_body"]).drop("_body", "_own")
+    return docs.join(repeated, again, "left_anti").join(groups, same_id, "left_semi").unionByName(several)
 
 
 def run_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

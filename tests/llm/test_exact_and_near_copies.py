@@ -41,6 +41,12 @@ def test_a_large_group_of_copies_next_to_single_texts(spark):
     assert kept.count() == 2001 and kept.where("text = 'same'").first()["doc_id"] == 0
 
 
+def test_one_row_of_each_text_stays_where_ids_repeat(spark):
+    rows = [(1, "a"), (1, "a"), (1, " b"), (0, " b"), (2, "c"), (3, "c"), (None, "d"), (None, "d"), (None, "a")]
+    kept = exact_dedup.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [(" b", 0), ("a", 1), ("c", 2), ("d", None)]
+
+
 def test_an_empty_table_has_no_copies(spark, docs):
     assert exact_dedup.label_copies(spark, docs.limit(0)).count() == 0
 
