@@ -71,7 +71,12 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def text_windows(data: bytes) -> np.ndarray:
-    """All bytes of a text as rows of WINDOW bytes; a last part joins as its own padded row."""
+    """All bytes of a text as rows of WINDOW bytes; only a text shorter than that is padded.
+
+    The last row ends with the text and overlaps the one before, so each row tells as much.
+    """
+    if len(data) > WINDOW:
+        data = data[:len(data) // WINDOW * WINDOW] + (data[-WINDOW:] if len(data) % WINDOW else b"")
     rows = max(1, -(-len(data) // WINDOW))
     return np.frombuffer(data.ljust(rows * WINDOW, b"\0"), np.uint8).reshape(rows, WINDOW)
 

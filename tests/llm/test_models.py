@@ -21,6 +21,13 @@ def test_languages_of_held_out_texts(spark, data_root, docs):
     assert odd[4] == odd[5] == odd[9] == ("und", 0.0) and odd[1] == ("a", 0.5)
 
 
+def test_windows_of_a_text_are_full():
+    data = bytes(range(1, 256)) * 3
+    assert [bytes(w) for w in langid.text_windows(data[:260])] == [data[:256], data[4:260]]
+    assert [bytes(w) for w in langid.text_windows(data[:512])] == [data[:256], data[256:512]]
+    assert [bytes(w).rstrip(b"\0") for w in langid.text_windows(data[:9])] == [data[:9]] and len(langid.text_windows(b"")) == 1
+
+
 def test_quality_of_held_out_texts(spark, corpus, docs):
     texts, labels = corpus
     weights = quality.learn_quality(spark, texts, labels)
