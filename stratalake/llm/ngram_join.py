@@ -9,7 +9,8 @@ that the outlines of both sets, a few bits a shingle, do not rule out.
 Equal sets are one node from the start.  A shingle in the prefix of many sets first links
 each of them to one hub, the set with the fewest rarer shingles.  Only sets that stay
 apart from their hub are then paired with the rest, so a large group of near copies costs
-about as many comparisons as it has members.
+about as many comparisons as it has members.  These pairs pass the outlines and then have
+their whole sets compared, without the further orders.
 """
 
 from __future__ import annotations
