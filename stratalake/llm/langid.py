@@ -8,13 +8,13 @@ the mean over its windows.  Training and inference are written in numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.functions import ArrowUDFType, arrow_udf
 
 from stratalake.llm.folds import held_out, hash_sample
 from stratalake.session import read_input, ship_package
@@ -138,11 +138,11 @@ def _gradients(params: list[np.ndarray], windows: np.ndarray, target: np.ndarray
     return [embedding_grad, *filter_grads, back.sum(axis=0), active.T @ error, error.sum(axis=0)]
 
 
-def learn_languages(spark: SparkSession, docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> ByteConvNet:
+def learn_languages(spark: SparkSession, docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> ByteConvNet | None:
     """Train on ``texts_per_language`` texts of every language, drawn by hash outside the held-out fold.
 
     Each text gives windows at places drawn by hash from its whole length.  Texts without a
-    language or without letters teach nothing.
+    language or without letters teach nothing; None if all are like that.
     """
     known = docs.where(F.col("lang").isNotNull() & ~held_out("doc_id") & F.rlike("text", F.lit(r"\p{L}")))
     picked = hash_sample(known.select("doc_id", "lang"), "lang", texts_per_language)
@@ -150,60 +150,69 @@ def learn_languages(spark: SparkSession, docs: DataFrame, texts_per_language: in
     cuts = F.array(*[F.substr("text", (F.pmod(F.xxhash64("doc_id", F.lit(i)), span) + 1).cast("int"), F.lit(WINDOW)) for i in range(WINDOWS_PER_TEXT)])
     rows = known.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_semi").select("lang", cuts.alias("cuts")).collect()
     if not rows:
-        raise ValueError("no text with a known language to learn from")
+        return None
     rows.sort()
     pairs = [(cut.encode()[:WINDOW].ljust(WINDOW, b"\0"), r["lang"]) for r in rows for cut in r["cuts"]]
     return train(np.frombuffer(b"".join(p[0] for p in pairs), np.uint8).reshape(-1, WINDOW), [p[1] for p in pairs])
 
 
-def predict_languages(spark: SparkSession, docs: DataFrame, net: ByteConvNet, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of ``docs``, as struct ``doc``, with lang_pred and score, its probability.
+def language_of(net: ByteConvNet) -> Callable[[Column | str], Column]:
+    """A function of a text column: the text's language and its probability, as a struct.
 
-    Reads the text alone.  Null texts and texts without a letter are ``und`` with score 0.
+    Only the text goes to Python and only the answer comes back.
     """
-    ship_package(spark)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            sums = np.zeros((len(texts), len(net.languages)))
-            counts = np.ones(len(texts))
-            waiting: list[tuple[int, np.ndarray]] = []
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            means = np.zeros((len(texts), len(net.languages)))
+            waiting: list[tuple[int, float, np.ndarray]] = []
             held = 0
 
             def flush() -> None:
                 if waiting:
-                    owners = np.repeat([i for i, _ in waiting], [len(w) for _, w in waiting])
-                    np.add.at(sums, owners, net.probabilities(np.concatenate([w for _, w in waiting])))
+                    found = net.probabilities(np.concatenate([w for _, _, w in waiting]))
+                    sizes = [len(w) for _, _, w in waiting]
+                    np.add.at(means, np.repeat([i for i, _, _ in waiting], sizes), found * np.repeat([s for _, s, _ in waiting], sizes)[:, None])
                     waiting.clear()
 
             for i, text in enumerate(texts):
-                if text is None:
+                if not text.is_valid:
                     continue
-                windows = text_windows(text.encode())
-                counts[i] = len(windows)
+                windows = text_windows(text.as_py().encode())
                 for low in range(0, len(windows), 512):
-                    waiting.append((i, windows[low:low + 512]))
-                    held += len(waiting[-1][1])
+                    waiting.append((i, 1 / len(windows), windows[low:low + 512]))
+                    held += len(waiting[-1][2])
                     if held >= 256:
                         flush()
                         held = 0
             flush()
-            means = sums / counts[:, None]
-            best = means.argmax(axis=1)
-            sure = [bool(v) for v in batch.column(2).to_pylist()]
-            names = [net.languages[b] if s else UNKNOWN for b, s in zip(best, sure)]
-            scores = np.where(sure, means.max(axis=1), 0.0).clip(0, 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc", "lang_pred", "score"])
+            names = pa.array([net.languages[i] for i in means.argmax(axis=1)], pa.string())
+            yield pa.StructArray.from_arrays([names, pa.array(means.max(axis=1, initial=0).clip(0, 1))], ["lang_pred", "score"])
 
-    rows = docs.select(F.struct(*keep).alias("doc"), "text", F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False)).alias("letters"))
-    result = StructType([rows.schema["doc"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return rows.mapInArrow(predict, result)
+    return arrow_udf(predict, "lang_pred string, score double", ArrowUDFType.SCALAR_ITER).asNondeterministic()
+
+
+def predict_languages(spark: SparkSession, docs: DataFrame, net: ByteConvNet | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of ``docs``, as struct ``doc``, with lang_pred and score, its probability.
+
+    Reads the text alone.  Null texts and texts without a letter are ``und`` with score 0,
+    and so is every text where there is no network.
+    """
+    ship_package(spark)
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    rows = docs.select(F.struct(*keep).alias("doc"), (language_of(net)("text") if net else unknown).alias("found"), F.rlike("text", F.lit(r"\p{L}")).alias("letters"))
+    found = F.when(F.col("letters"), F.col("found")).otherwise(unknown)
+    return rows.select("doc", found.alias("found")).select("doc", "found.lang_pred", "found.score")
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is found with a probability of ``least`` or more."""
-    found = predict_languages(spark, docs, learn_languages(spark, docs), docs.columns)
+    """The rows of ``docs`` whose language is found with a probability of ``least`` or more.
+
+    Where no row has a language to learn from, none can be rejected and all stay.
+    """
+    net = learn_languages(spark, docs)
+    if net is None:
+        return docs
+    found = predict_languages(spark, docs, net, docs.columns)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("doc.*")
 
 

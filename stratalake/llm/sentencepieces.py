@@ -25,8 +25,9 @@ from stratalake.session import read_input, ship_package
 SPACE_MARK = "▁"
 #: Lower than any piece's score by this much, so bytes are used only where pieces fail.
 BYTE_PENALTY = 10.0
-#: Encoded words that a worker remembers before it starts anew.
-CACHED_WORDS = 300_000
+#: Words of fewer than LONG_WORD characters are remembered within a task, up to this many at a time.
+CACHED_WORDS = 100_000
+LONG_WORD = 64
 
 
 @dataclass
@@ -98,12 +99,11 @@ class PieceCodec:
         held = {c for text, _, _ in pieces for c in text}
         alone = "".join(c for c in "\n\t\r" if c not in held)
         self._words = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}{alone}]*|[^{SPACE_MARK}{alone}]+" + (f"|[{alone}]" if alone else ""))
-        self._cache: dict[str, bytes] = {}
         self._lists = None
 
     def _as_lists(self) -> tuple:
-        """The trie as plain lists, which single look-ups read faster than arrays."""
-        self._lists = self.trie.base.tolist(), self.trie.check.tolist(), self.trie.value.tolist(), self.scores
+        """The trie as plain arrays, whose single values are read faster than those of numpy."""
+        self._lists = *(array("i", a.tobytes()) for a in (self.trie.base, self.trie.check, self.trie.value)), self.scores
         return self._lists
 
     def best_spelling(self, text: str) -> list[int]:
@@ -193,23 +193,27 @@ class PieceCodec:
         return [packed[a:b] if fine else array("i", self.best_spelling(w)).tobytes()
                 for w, fine, a, b in zip(words, whole.tolist(), begins.tolist(), ends.tolist())]
 
-    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """Piece ids of each text; an empty text has none."""
+    def encode_all(self, texts: Sequence[str], known: dict[str, bytes] | None = None) -> list[np.ndarray]:
+        """Piece ids of each text; an empty text has none.
+
+        ``known`` carries encoded words from call to call.
+        """
+        known = {} if known is None else known
         split = [self._words.findall(SPACE_MARK + t.replace(" ", SPACE_MARK)) if t else [] for t in texts]
-        cache = self._cache
-        if len(cache) > CACHED_WORDS:
-            cache.clear()
+        if len(known) > CACHED_WORDS:
+            known.clear()
         new: dict[int, list[str]] = {}
-        for word in {w for words in split for w in words}.difference(cache):
-            new.setdefault(len(word) // 8, []).append(word)
-        for size, words in new.items():
-            if size < 8:
-                for low in range(0, len(words), 20_000):
-                    part = words[low:low + 20_000]
-                    cache.update(zip(part, self.best_spellings(part)))
+        long = {}
+        for word in {w for words in split for w in words}.difference(known):
+            if len(word) < LONG_WORD:
+                new.setdefault(len(word) // 8, []).append(word)
             else:
-                cache.update((w, array("i", self.best_spelling(w)).tobytes()) for w in words)
-        return [np.frombuffer(b"".join(map(cache.__getitem__, words)), np.int32) for words in split]
+                long[word] = array("i", self.best_spelling(word)).tobytes()
+        for words in new.values():
+            for low in range(0, len(words), 5_000):
+                part = words[low:low + 5_000]
+                known.update(zip(part, self.best_spellings(part)))
+        return [np.frombuffer(b"".join([known.get(w) or long[w] for w in words]), np.int32) for words in split]
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that ``ids`` spell, without the space that encoding puts in front."""
@@ -244,12 +248,12 @@ def encode_texts(spark: SparkSession, docs: DataFrame, codec: PieceCodec) -> Dat
     shared = spark.sparkContext.broadcast(codec)      # as large as its vocabulary
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own, known = shared.value, {}
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
                 texts = ["" if t is None else t for t in part.column(1).to_pylist()]
-                ids = own.encode_all(texts)
+                ids = own.encode_all(texts, known)
                 restored = [own.decode(i.tolist()) == t for i, t in zip(ids, texts)]
                 lengths = np.array([len(i) for i in ids], np.int32)
                 offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
