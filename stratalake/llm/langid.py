@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.functions import ArrowUDFType, arrow_udf
+from pyspark.sql.functions import arrow_udf
 
 from stratalake.llm.folds import held_out, hash_sample
 from stratalake.session import read_input, ship_package
@@ -188,7 +188,7 @@ def language_of(net: ByteConvNet) -> Callable[[Column | str], Column]:
             names = pa.array([net.languages[i] for i in means.argmax(axis=1)], pa.string())
             yield pa.StructArray.from_arrays([names, pa.array(means.max(axis=1, initial=0).clip(0, 1))], ["lang_pred", "score"])
 
-    return arrow_udf(predict, "lang_pred string, score double", ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
 
 
 def predict_languages(spark: SparkSession, docs: DataFrame, net: ByteConvNet | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
