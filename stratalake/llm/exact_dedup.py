@@ -79,23 +79,21 @@ def label_copies(spark: SparkSession, docs: DataFrame, digest: Callable[[Column]
     return labels.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
-def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def drop_copies(spark: SparkSession, docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """One row of ``docs`` for each text, that with the smallest doc_id, all columns kept.
 
-    Of rows that repeat an id and its text, any one stays.
+    Of rows that repeat an id and its text, any one stays.  Rows without an id stay only
+    where all copies lack one.  The rows travel with their texts, so the table is read once.
     """
-    groups = copy_groups(spark, docs).select(F.col("keep_id").alias("_keep_id"), F.col("digest").alias("_digest"), F.col("body").alias("_clash"))
-    same_id = F.col("doc_id").eqNullSafe(F.col("_keep_id"))
-    repeated = store(spark, docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated")), "repeated-ids")
-    if repeated.isEmpty():
-        return docs.join(groups, same_id, "left_semi")
-    # An id that several rows have does not tell which of their texts stays.
-    again = F.col("doc_id").eqNullSafe(F.col("_repeated"))
-    body = normalized(F.col("text"))
-    several = docs.join(repeated, again, "left_semi").withColumn("_body", body).withColumn("_own", sha256_bytes(F.col("_body")))
-    same_text = (F.col("_own") == F.col("_digest")) & F.coalesce(F.col("_body") == F.col("_clash"), F.lit(True))
-    several = several.join(groups, same_id & same_text, "left_semi").dropDuplicates(["doc_id", "_body"]).drop("_body", "_own")
-    return docs.join(repeated, again, "left_anti").join(groups, same_id, "left_semi").unionByName(several)
+    body, digest = normalized(F.col("text")), sha256_bytes(normalized(F.col("text")))
+    changed = F.when(~F.col("text").eqNullSafe(body), F.struct("text"))       # null where the normalised text will do
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"], changed.alias("text"))
+    rows = docs.select(row.alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id").alias("rank"), body.alias("body"), digest.alias("digest"),
+                       (F.spark_partition_id() % salts).alias("salt"))
+    for key in (["digest", "salt", "body"], ["digest", "body"]):
+        rows = rows.groupBy(*key).agg(F.min_by("row", "rank").alias("row"), F.min("rank").alias("rank"))
+    text = F.when(F.col("row.text").isNull(), F.col("body")).otherwise(F.col("row.text.text"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def run_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
