@@ -5,6 +5,9 @@ same bytes.  The libraries tell which characters a token covers, which is exact
 tokens that end inside a character or are single bytes; the bytes they decode to refine
 those.  In ASCII texts every character is a byte, so the decoded bytes alone give the cuts.
 
+Neither encoding joins characters across a single space between two words, so the words of
+a text are aligned alone, and only once each while a task remembers them.
+
 The last tokens of a group end together: they are linked.  How often two ids are linked in
 the whole corpus tells how well they correspond.  Of two linked tokens the shorter is the
 end of the longer, so the vocabularies bound the number of pairs, whatever the corpus.
@@ -14,20 +17,29 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratalake.llm.scratch import store
-from stratalake.llm.token_counts import read_model
+from stratalake.llm.token_counts import load_model, read_model
 from stratalake.session import read_input, ship_package
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 ROWS = 500
+#: Single spaces between characters that are no spaces in either library.
+_BETWEEN_WORDS = re.compile("(?<=[^\\s\x85\u180e▁]) (?=[^\\s\x85\u180e▁])")
+#: Words of up to WORD characters are remembered, up to KNOWN_WORDS at a time.
+WORD = 64
+KNOWN_WORDS = 250_000
+WORDS_AT_ONCE = 2000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -57,17 +69,20 @@ class Alignment:
         return [(x.tolist(), y.tolist()) for x, y in zip(np.split(self.left, a), np.split(self.right, b))] if len(self.cuts) else []
 
 
+#: Number of left and right tokens, written groups, and links as packed 64-bit values (left id above right id).
+Word = tuple[int, int, str, bytes]
+
+
 class TokenAligner:
     """Encodes texts with a ``tokenizers`` file (left) and a SentencePiece model (right)."""
 
     def __init__(self, left: bytes, right: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # a task has one core
-        import sentencepiece
         import tokenizers
 
         self.tokenizer = tokenizers.Tokenizer.from_str(left.decode())
         self.tokenizer.encode_special_tokens = True         # their strings in a text are plain text
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=right)
+        self.processor = load_model(right)
         alphabet, size = byte_alphabet(), self.tokenizer.get_vocab_size()
         spelled = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.left_bytes = [bytes(map(alphabet.__getitem__, t)) if alphabet.keys() >= set(t) else t.encode() for t in spelled]
@@ -111,14 +126,43 @@ class TokenAligner:
         inside = np.append(spans[1:, 0] < spans[:-1, 1], False)
         return np.where(inside, decoded_ends, starts[spans[:, 1]])
 
-    def written_groups(self, found: Alignment) -> str:
-        """All groups as ``a1,a2|b1;a3|b2``, ids in order."""
+    def written_groups(self, found: Alignment) -> list[str]:
+        """Every group as ``a1,a2|b1,b2``, ids in order."""
         group, other = np.searchsorted(found.cuts, found.left_ends), np.searchsorted(found.cuts, found.right_ends)
         ids = np.empty(len(group) + len(other), np.int64)
         size = len(self._written) // 3
         ids[np.arange(len(group)) + np.searchsorted(other, group)] = found.left + size * (found.left_ends == found.cuts[group])
         ids[np.arange(len(other)) + np.searchsorted(group, other, "right")] = found.right + 2 * size * (found.right_ends == found.cuts[other])
-        return "".join(map(self._written.__getitem__, ids.tolist()))[:-1]
+        return "".join(map(self._written.__getitem__, ids.tolist()))[:-1].split(";")
+
+    def align_words(self, words: Sequence[str]) -> list[Word | None]:
+        """Each word on its own; None for one that is not what its tokens spell."""
+        found, = self.align([" ".join(words)])
+        if found is None:
+            half = len(words) // 2
+            return self.align_words(words[:half]) + self.align_words(words[half:]) if half else [None]
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        left, right, cut = ([0, *np.searchsorted(e, ends, "right").tolist()] for e in (found.left_ends, found.right_ends, found.cuts))
+        groups, (a, b) = self.written_groups(found), found.links()
+        links = (a << 32 | b).tobytes()
+        return [(left[i + 1] - left[i], right[i + 1] - right[i], ";".join(groups[cut[i]:cut[i + 1]]), links[8 * cut[i]:8 * cut[i + 1]]) for i in range(len(words))]
+
+    def align_all(self, texts: Sequence[str | None], known: dict[str, Word | None]) -> Iterator[Word]:
+        """Each text as one long word, without tokens where it has none; ``known`` carries words from call to call."""
+        split = [_BETWEEN_WORDS.split(t) if t else [] for t in texts]
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        once = {}
+        new = sorted({w for words in split for w in words}.difference(known), key=lambda w: (w.isascii(), len(w) > WORD))
+        for (_, long), alike in groupby(new, key=lambda w: (w.isascii(), len(w) > WORD)):
+            for words in batched(alike, 1 if long else WORDS_AT_ONCE):
+                (once if long else known).update(zip(words, self.align_words(words)))
+        for words in split:
+            found = [known[w] if w in known else once[w] for w in words]
+            if not found or None in found:
+                yield 0, 0, "", b""
+            else:
+                yield (*(sum(map(itemgetter(i), found)) for i in (0, 1)), ";".join(map(itemgetter(2), found)), b"".join(map(itemgetter(3), found)))
 
 
 def align_texts(spark: SparkSession, docs: DataFrame, left: bytes, right: bytes) -> DataFrame:
@@ -130,19 +174,17 @@ def align_texts(spark: SparkSession, docs: DataFrame, left: bytes, right: bytes)
     ship_package(spark)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = TokenAligner(left, right)
+        aligner, known = TokenAligner(left, right), {}
         for batch in batches:
             for low in range(0, len(batch), ROWS):
                 part = batch.slice(low, ROWS)
-                sizes, prints, links = [], [], []
-                for found in aligner.align(part.column(1).to_pylist()):
-                    sizes.append((len(found.left), len(found.right), len(found.cuts)) if found else (0, 0, 0))
-                    prints.append(hashlib.sha256(aligner.written_groups(found).encode()).hexdigest() if found else "")
-                    links.append(found.links() if found else (np.zeros(0, np.int64),) * 2)
-                counts = np.array(sizes, np.int32).T
-                ends = pa.array(np.concatenate([[0], np.cumsum(counts[2])]).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids).astype(np.int32))) for ids in zip(*links)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, counts), pa.array(prints, pa.string()), *lists],
+                n_left, n_right, written, links = zip(*aligner.align_all(part.column(1).to_pylist(), known))
+                prints = [hashlib.sha256(w.encode()).hexdigest() if w else "" for w in written]
+                counts = [len(each) // 8 for each in links]
+                ends = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+                pairs = np.frombuffer(b"".join(links), np.int64)
+                lists = [pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))) for ids in (pairs >> 32, pairs & 0xFFFFFFFF)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.int32()) for c in (n_left, n_right, counts)), pa.array(prints), *lists],
                                                  ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "link_a", "link_b"])
 
     slim = docs.select(F.col("doc_id").cast("bigint"), "text")
