@@ -54,8 +54,8 @@ def json_number_field(c: Column | str, field: str) -> Column:
     A missing field, or text that is not a whole number, gives NULL.
     """
     raw = F.get_json_object(_c(c), f"$.{field}")
-    return F.coalesce(F.trim(raw).try_cast("bigint"),
-                      F.trim(raw).try_cast("decimal(38,0)").cast("bigint"))
+    exact = F.trim(raw).try_cast("decimal(38,12)")
+    return F.coalesce(F.when(exact == F.floor(exact), exact.try_cast("bigint")), F.when(F.rlike(F.trim(raw), F.lit(r"^[+-]?\d+$")), F.trim(raw).try_cast("bigint")))
 
 
 def release_year(c: Column | str) -> Column:

@@ -56,6 +56,22 @@ def current_subscription_per_user(spark: SparkSession, subscriptions: DataFrame,
     return current.groupBy("plan", "status").agg(F.count(F.lit(1)).alias("users"))
 
 
+def payments_at_risk(subscriptions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Users who pay an active subscription by credit card and have no card left that is valid.
+
+    The billing date is the day of the latest subscription delivery.  An expiry date that is
+    missing or no YYYY-MM-DD date counts as expired.  ``cards`` counts a user's card numbers.
+    """
+    latest = subscriptions.agg(F.max("dt_current_timestamp")).first()[0]
+    billing = F.substring(F.lit(latest), 1, 10).cast("date")
+    current = LT.latest_view(LT.latest_per_key(subscriptions, "user_id", ["dt_current_timestamp", "id"], ["plan", "status", "payment_method"]), "user_id")
+    paying = current.where((F.col("status") == "Active") & (F.col("payment_method") == "Credit card"))
+    expiry = F.when(F.rlike("credit_card_expiry_date", F.lit(r"^\d{4}-\d{2}-\d{2}$")), F.col("credit_card_expiry_date").try_cast("date"))
+    held = cards.groupBy("user_id").agg(F.countDistinct("credit_card_number").alias("cards"), F.max(expiry).alias("last_expiry"))
+    at_risk = paying.join(held, "user_id", "left").where(F.col("last_expiry").isNull() | (F.col("last_expiry") < billing))
+    return at_risk.select("user_id", "plan", plan_price("plan").alias("price"), F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards"), "last_expiry")
+
+
 # --------------------------------------------------------------------------- users
 
 def profile_values() -> list:
@@ -194,6 +210,11 @@ def shared_card_user_groups(cards: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- jobs
 
+def run_payments_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom should billing ask for a new card, and how much is at stake?"""
+    return payments_at_risk(read_input(spark, tables_dir, "subscriptions"), read_input(spark, tables_dir, "credit_cards"))
+
+
 def run_plan_mix_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_mix_by_status(read_input(spark, tables_dir, "subscriptions"))
 

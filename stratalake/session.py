@@ -33,6 +33,15 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser accept an object that repeats a key; its last value counts.
+
+    Such an object is valid JSON.  The parser reads this setting when a query runs, so it
+    stays on for the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -21,6 +21,7 @@ any path that Spark reads, and one without a scheme lies where Spark finds it.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -48,6 +49,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return plain.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(plain).toString()
 
 
+def folder_value(text: str) -> str:
+    """``text`` as Spark writes it in the name of a partition folder."""
+    return re.sub(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""", lambda sign: f"%{ord(sign[0]):02X}", text)
+
+
 class _FilesWritten(WriterCommitMessage):
     def __init__(self, files: list[str]):
         self.files = files
@@ -77,7 +83,7 @@ class _BronzeArrayWriter(DataSourceWriter):
             if key != current:
                 close()
                 current = key
-                folder = f"{base}/source={row['source']}/load_date={row['load_date'].isoformat()}/attempt={self.attempt}"
+                folder = f"{base}/source={folder_value(row['source'])}/load_date={row['load_date'].isoformat()}/attempt={self.attempt}"
                 filesystem.create_dir(folder, recursive=True)
                 final = f"{folder}/{row['file_name']}"
                 tmp = f"{folder}/.{row['file_name']}.{uuid.uuid4().hex}.tmp"

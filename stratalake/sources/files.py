@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from stratalake.contract import CONTRACT_FIELDS
+from stratalake.session import allow_repeated_keys
+from stratalake.sources.landing import without_replaced_landings
 
 RAW_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in CONTRACT_FIELDS])
 
@@ -22,12 +24,14 @@ def file_manifest(spark: SparkSession, prefix: str, suffix: str = "") -> DataFra
 
     Only file metadata is read: selecting path and length lets the binary
     file source skip file contents.  Paths are relative to the prefix.
+    Where loads were landed under the prefix, files of replaced landings do not count.
     """
     listing = (spark.read.format("binaryFile")
                .option("recursiveFileLookup", "true")
                .option("pathGlobFilter", _glob_for_suffix(suffix))
                .load(prefix)
-               .select("path", "length"))
+               .select("path", "length", F.col("_metadata.file_path").alias("uri")))
+    listing = without_replaced_landings(spark, listing, prefix, "uri")
     base = prefix.rstrip("/")
     if base.startswith("file:"):
         base = "/" + base[len("file:"):].lstrip("/")
@@ -52,13 +56,16 @@ def json_array_scan(spark: SparkSession, path: str, schema: T.StructType = RAW_S
     JSON array, and elements that are not objects, give no rows; the files
     are listed in the second DataFrame.
 
+    Of loads landed under ``path``, only the landing published last counts.
     Each file is read whole (files are bounded by the landing size) and
     parsed twice: as a variant, to know each element's JSON type, and as an
     array of element texts, which keeps objects byte-order faithful.
     """
+    allow_repeated_keys(spark)
     files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
              .text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
+    files = without_replaced_landings(spark, files, path)
     v = F.try_parse_json("text")
     is_array = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
     checked = files.withColumn("_ok", is_array)

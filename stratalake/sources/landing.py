@@ -18,6 +18,29 @@ def published_loads(spark: SparkSession, root: str) -> DataFrame:
     return published.groupBy("source", "load_date").agg(F.max("attempt").alias("attempt"))
 
 
+def without_replaced_landings(spark: SparkSession, files: DataFrame, root: str, uri: str = "path") -> DataFrame:
+    """``files`` (with the URI of each in a column) without those of landings that a later one replaced or that never ended.
+
+    A ``root`` without landed loads keeps all its files.
+    """
+    try:
+        loads = published_loads(spark, root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return files
+    folder = r"/files/source=([^/]*)/load_date=([^/]*)/attempt=([^/]*)/[^/]*$"
+
+    def decoded(text: F.Column | str) -> F.Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    parts = [F.regexp_extract(decoded(uri), folder, i) for i in (1, 2, 3)]
+    placed = files.withColumns({"_source": decoded(parts[0]), "_day": parts[1], "_attempt": parts[2]})
+    loads = loads.select(F.col("source").alias("_source"), F.col("load_date").cast("string").alias("_day"), F.col("attempt").alias("_attempt"))
+    current = placed.join(loads, ["_source", "_day", "_attempt"], "left_semi")
+    return placed.where(F.col("_attempt") == "").unionByName(current).select(*files.columns)
+
+
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed file: source, load_date, file_name, text.
 
