@@ -20,8 +20,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,7 @@ ROWS = 500
 _BETWEEN_WORDS = re.compile("(?<=[^\\s\x85\u180e▁]) (?=[^\\s\x85\u180e▁])")
 #: Words of up to WORD characters are remembered, up to KNOWN_WORDS at a time.
 WORD = 64
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 150_000
 WORDS_AT_ONCE = 2000
 
 
@@ -152,17 +151,21 @@ class TokenAligner:
         split = [_BETWEEN_WORDS.split(t) if t else [] for t in texts]
         if len(known) > KNOWN_WORDS:
             known.clear()
-        once = {}
-        new = sorted({w for words in split for w in words}.difference(known), key=lambda w: (w.isascii(), len(w) > WORD))
-        for (_, long), alike in groupby(new, key=lambda w: (w.isascii(), len(w) > WORD)):
-            for words in batched(alike, 1 if long else WORDS_AT_ONCE):
-                (once if long else known).update(zip(words, self.align_words(words)))
+        new = {w for words in split for w in words}.difference(known)
+        long = {w for w in new if len(w) > WORD}
+        for alike in ([w for w in new - long if w.isascii()], [w for w in new - long if not w.isascii()]):
+            for words in batched(alike, WORDS_AT_ONCE):
+                known.update(zip(words, self.align_words(words)))
+        known.update((w, self.align_words([w])[0]) for w in long)
         for words in split:
-            found = [known[w] if w in known else once[w] for w in words]
+            found = list(map(known.__getitem__, words))
             if not found or None in found:
                 yield 0, 0, "", b""
             else:
-                yield (*(sum(map(itemgetter(i), found)) for i in (0, 1)), ";".join(map(itemgetter(2), found)), b"".join(map(itemgetter(3), found)))
+                left, right, written, links = zip(*found)
+                yield sum(left), sum(right), ";".join(written), b"".join(links)
+        for word in long:
+            del known[word]
 
 
 def align_texts(spark: SparkSession, docs: DataFrame, left: bytes, right: bytes) -> DataFrame:
@@ -191,10 +194,17 @@ def align_texts(spark: SparkSession, docs: DataFrame, left: bytes, right: bytes)
     return slim.mapInArrow(align, "doc_id bigint, n_a int, n_b int, n_groups int, groups_sha256 string, link_a array<int>, link_b array<int>")
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts whose links take little memory."""
+    for batch in batches:
+        for low in range(0, len(batch), ROWS):
+            yield batch.slice(low, ROWS)
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """a, b and n: how often each two ids are linked in all rows of ``aligned``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             a, b = (column.flatten().to_numpy().astype(np.int64) for column in batch.columns)
             pairs, n = np.unique(a << 32 | b, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
@@ -217,7 +227,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     best = n == highest[b]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             links = [column.flatten().to_numpy().astype(np.int64) for column in batch.columns[-2:]]
             at = np.searchsorted(pairs, links[0] << 32 | links[1])
             ends = np.cumsum(batch.column("n_groups").to_numpy(), dtype=np.int64)
