@@ -194,49 +194,29 @@ def align_texts(spark: SparkSession, docs: DataFrame, left: bytes, right: bytes)
     return slim.mapInArrow(align, "doc_id bigint, n_a int, n_b int, n_groups int, groups_sha256 string, link_a array<int>, link_b array<int>")
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in parts whose links take little memory."""
-    for batch in batches:
-        for low in range(0, len(batch), ROWS):
-            yield batch.slice(low, ROWS)
+def _links(aligned: DataFrame, *keep: str) -> DataFrame:
+    """One row per link of each row, with its ids a and b; a row without links gives one of nulls."""
+    each = aligned.select(*keep, F.explode_outer(F.arrays_zip("link_a", "link_b")).alias("link"))
+    return each.select(*keep, F.col("link.link_a").alias("a"), F.col("link.link_b").alias("b"))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
     """a, b and n: how often each two ids are linked in all rows of ``aligned``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            a, b = (column.flatten().to_numpy().astype(np.int64) for column in batch.columns)
-            pairs, n = np.unique(a << 32 | b, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+    return _links(aligned).where(F.col("a").isNotNull()).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
 
-    counted = aligned.select("link_a", "link_b").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    return counted.select(F.shiftright("pair", 32).cast("int").alias("a"), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("b"), "n")
 
-
-def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+def rate_links(spark: SparkSession, aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Rows of ``aligned`` with n_links, n_best (links whose count is the highest of their b) and count_sum.
 
-    ``counts`` goes to every task; vocabularies of 50,000 ids have some 600,000 possible pairs.
+    ``counts`` is broadcast; vocabularies of 50,000 ids have some 600,000 possible pairs.
     """
-    table = counts.toArrow()
-    a, b, n = (table.column(c).to_numpy().astype(np.int64) for c in ("a", "b", "n"))
-    order = np.argsort(a << 32 | b)
-    pairs, n, b = (a << 32 | b)[order], n[order], b[order]
-    highest = np.zeros(int(b.max(initial=0)) + 1, np.int64)
-    np.maximum.at(highest, b, n)
-    best = n == highest[b]
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            links = [column.flatten().to_numpy().astype(np.int64) for column in batch.columns[-2:]]
-            at = np.searchsorted(pairs, links[0] << 32 | links[1])
-            ends = np.cumsum(batch.column("n_groups").to_numpy(), dtype=np.int64)
-            sums = [np.diff(np.concatenate([[0], np.cumsum(v[at])])[np.concatenate([[0], ends])]) for v in (best.astype(np.int64), n)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(np.diff(ends, prepend=0)), *map(pa.array, sums)], schema.names)
-
+    counts = store(spark, counts, "link-counts")
+    highest = counts.groupBy("b").agg(F.max("n").alias("most"))
+    rated = counts.join(highest, "b").select("a", "b", "n", (F.col("n") == F.col("most")).cast("bigint").alias("best"))
     kept = [c for c in aligned.columns if c not in ("link_a", "link_b")]
-    schema = aligned.select(*kept, *(F.lit(0).cast("bigint").alias(c) for c in ("n_links", "n_best", "count_sum"))).schema
-    return aligned.select(*kept, "link_a", "link_b").mapInArrow(rate, schema)
+    links = _links(aligned.withColumn("_row", F.monotonically_increasing_id()), "_row", *kept).join(F.broadcast(rated), ["a", "b"], "left")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (("best", "n_best"), ("n", "count_sum"))]
+    return links.groupBy("_row", *kept).agg(F.count("n").alias("n_links"), *sums).drop("_row")
 
 
 def run_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,4 +224,4 @@ def run_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_input(spark, tables_dir, "documents")
     aligned = store(spark, align_texts(spark, docs, read_model(name=BYTE_LEVEL_FILE), read_model(name=PIECE_FILE)), "aligned-tokens")
     counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    return rate_links(aligned, count_links(aligned)).select("doc_id", *(F.col(c).cast("bigint") for c in counts), "groups_sha256")
+    return rate_links(spark, aligned, count_links(aligned)).select("doc_id", *(F.col(c).cast("bigint") for c in counts), "groups_sha256")

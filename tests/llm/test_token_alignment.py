@@ -57,7 +57,7 @@ def test_links_are_rated_over_the_whole_corpus(spark, aligner):
     rows = [(i, t, i, "x") for i, t in enumerate(TEXTS * 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_a long, link_a string").repartition(3)
     aligned = token_alignment.align_texts(spark, docs, read_model(name=token_alignment.BYTE_LEVEL_FILE), read_model(name=token_alignment.PIECE_FILE))
-    found = {r["doc_id"]: r for r in token_alignment.rate_links(aligned, token_alignment.count_links(aligned)).collect()}
+    found = {r["doc_id"]: r for r in token_alignment.rate_links(spark, aligned, token_alignment.count_links(aligned)).collect()}
     groups = {i: plain_groups(sides) if (sides := token_bytes(aligner, t)) else [] for i, t, *_ in rows}
     counts = collections.Counter((a[-1], b[-1]) for each in groups.values() for a, b in each)
     highest = collections.Counter()
@@ -72,4 +72,4 @@ def test_links_are_rated_over_the_whole_corpus(spark, aligner):
         assert row["groups_sha256"] == (hashlib.sha256(written.encode()).hexdigest() if each else "")
     assert not found
     empty = aligned.limit(0)
-    assert token_alignment.rate_links(empty, token_alignment.count_links(empty)).count() == 0
+    assert token_alignment.rate_links(spark, empty, token_alignment.count_links(empty)).count() == 0
