@@ -2,7 +2,7 @@
 
 A Spark ML pipeline: name words and location tokens are hashed into one
 sparse vector (no vocabulary has to be collected on the driver) and a
-multinomial naive Bayes model is trained on listings whose type is known --
+multinomial naive Bayes model is trained on rows whose type is known --
 one aggregation pass over the training rows, so training cost grows linearly
 with the data and needs no iterative driver loop.
 Listings whose type is missing are then scored.  Training, evaluation and
@@ -18,18 +18,13 @@ from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringI
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratalake.operators.history import snapshot_batch, snapshot_view
-from stratalake.plans.brewery_history import SNAPSHOT_FIELDS, listings
+from stratalake.functions.text import normalize_text
+from stratalake.plans.brewery_history import current_listings, listings
 from stratalake.session import read_input
 
 FEATURE_BITS = 1 << 12
 
 
-def current_listings(records: DataFrame) -> DataFrame:
-    """One row per id: its latest cleaned listing across all loads."""
-    return snapshot_view(snapshot_batch(listings(records), SNAPSHOT_FIELDS), SNAPSHOT_FIELDS)
-
-
 def _with_tokens(df: DataFrame) -> DataFrame:
     place = F.array(F.concat(F.lit("country="), F.coalesce("country", F.lit(""))),
                     F.concat(F.lit("state="), F.coalesce("state", F.lit(""))),
@@ -88,20 +83,34 @@ def untyped_listings(records: DataFrame) -> DataFrame:
     return unlabeled(rows.distinct())
 
 
-def score_missing_types(records: DataFrame, seed: int = 7) -> tuple[DataFrame, float]:
-    """Train on 80% of typed current listings, report accuracy on the other 20%,
-    and score every listing delivered without a type."""
-    typed = labeled(current_listings(records)).persist()
+def registry_types(registry: DataFrame) -> DataFrame:
+    """The entries of a trade registry, their location spelled as in cleaned listings."""
+    place = [normalize_text(c).alias(c) for c in ("country", "state", "city")]
+    return registry.select(F.col("listing_id").cast("string").alias("id"), "name", "brewery_type", *place).distinct()
+
+
+def score_missing_types(records: DataFrame, examples: DataFrame | None = None, seed: int = 7) -> tuple[DataFrame, float]:
+    """Train on 80% of the typed ``examples``, report accuracy on the other 20%,
+    and score every listing delivered without a type.
+
+    The examples are the current listings themselves unless others are given, whose own
+    rows without a type are scored as well.
+    """
+    typed = labeled(current_listings(records) if examples is None else examples).persist()
     train_rows, test_rows = typed.randomSplit([0.8, 0.2], seed=seed)
     model = train(train_rows)
     accuracy = held_out_accuracy(model, test_rows)
     typed.unpersist()
-    scored = predict(model, untyped_listings(records)).select(
+    untyped = untyped_listings(records)
+    if examples is not None:
+        untyped = untyped.unionByName(unlabeled(examples), allowMissingColumns=True)
+    scored = predict(model, untyped).select(
         "id", "name", "country", "state", "city", "predicted_type", "confidence")
     return scored, accuracy
 
 
 def run_brewery_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted type for every current listing whose type is missing."""
-    scored, _accuracy = score_missing_types(read_input(spark, tables_dir, "brewery_records"))
+    """Predicted type of every listing and registry entry without one, learned from the registry's typed entries."""
+    registry = registry_types(read_input(spark, tables_dir, "registry_listings"))
+    scored, _accuracy = score_missing_types(read_input(spark, tables_dir, "brewery_records"), registry)
     return scored

@@ -31,6 +31,11 @@ def listings(records: DataFrame) -> DataFrame:
     return clean_records(with_string_id(records), keep=ROW_KEYS)
 
 
+def current_listings(records: DataFrame) -> DataFrame:
+    """One row per id: its latest cleaned listing across all loads, with first and last load date."""
+    return H.snapshot_view(H.snapshot_batch(listings(records), SNAPSHOT_FIELDS), SNAPSHOT_FIELDS)
+
+
 def daily_brewery_counts(records: DataFrame) -> DataFrame:
     """Distinct ids per load date and cleaned country, across all sources.
 
