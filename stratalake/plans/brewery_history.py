@@ -14,6 +14,7 @@ from stratalake.operators import history as H
 from stratalake.operators.records import meta_totals, planned_pages
 from stratalake.plans.locations import clean_records, parse_records
 from stratalake.session import read_input, run_dir
+from stratalake.sinks.tables import merged_deliveries, read_version, write_version
 
 ROW_KEYS = ("source", "load_date", "page", "pos", "fetched_at")
 SNAPSHOT_FIELDS = ("id", "name", "brewery_type", "address_1", "city", "state", "country",
@@ -92,36 +93,28 @@ def load_dates(records: DataFrame) -> list[dt.date]:
 
 
 def latest_brewery_snapshot(spark: SparkSession, records: DataFrame, base: str) -> DataFrame:
-    """Merge load dates in ascending order into the current table keyed by id.
+    """Upsert the delivered load dates into the current table keyed by id and return it.
 
-    Each merged version is written to its own folder and read back, so a merge
-    never overwrites the table it reads and lineage stays one step long.
+    All dates are merged in one step: of an id's records the one that ascending merges would
+    leave last wins.  Dates merged before may be delivered again.
     """
-    rows = listings(records)
-    current = None
-    for i, day in enumerate(load_dates(records)):
-        batch = H.snapshot_batch(rows.where(F.col("load_date") == F.lit(day)), SNAPSHOT_FIELDS)
-        merged = H.merge_snapshot(current, batch)
-        path = f"{base}/snapshot/v{i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return spark.createDataFrame([], "id string").select("id")
-    return H.snapshot_view(current, SNAPSHOT_FIELDS)
+    path = f"{base}/snapshot"
+    merged = H.merge_snapshot(read_version(spark, path), H.snapshot_batch(listings(records), SNAPSHOT_FIELDS))
+    return H.snapshot_view(write_version(spark, merged, path), SNAPSHOT_FIELDS)
 
 
 def brewery_history_intervals(spark: SparkSession, records: DataFrame, base: str) -> DataFrame:
-    """Validity history per id, extended one load date at a time."""
-    rows = listings(records)
-    history = None
-    previous = None
-    for i, day in enumerate(load_dates(records)):
+    """Extend the stored validity history per id by the load dates it lacks and return it."""
+    path, rows = f"{base}/history", listings(records)
+    history = read_version(spark, path)
+    merged = {dt.date.fromisoformat(r[0]) for r in merged_deliveries(spark, path).collect()}      # one row per load date
+    for day in load_dates(records):
+        if day in merged:
+            continue
         versions = H.day_versions(rows.where(F.col("load_date") == F.lit(day)), SILVER_FIELDS)
-        merged = H.extend_history(history, versions, day, previous)
-        path = f"{base}/history/v{i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        history = spark.read.parquet(path)
-        previous = day
+        previous = max((d for d in merged if d < day), default=None)
+        history = write_version(spark, H.extend_history(history, versions, day, previous), path, day.isoformat())
+        merged.add(day)
     if history is None:
         return spark.createDataFrame([], "id string, valid_from date, valid_to date, version int, records int")
     return H.history_view(history)

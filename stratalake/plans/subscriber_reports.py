@@ -12,7 +12,7 @@ from stratalake.operators import latest as LT
 from stratalake.operators.graph import connected_components
 from stratalake.query.layers import sql_over_view
 from stratalake.session import read_input, run_dir
-from stratalake.sinks.tables import read_version, write_version
+from stratalake.sinks.tables import merged_deliveries, read_version, write_version
 
 
 # --------------------------------------------------------------------------- subscriptions
@@ -93,11 +93,25 @@ def user_profiles_batch(users: DataFrame) -> DataFrame:
                              count_as="deliveries")
 
 
-def latest_user_profiles(spark: SparkSession, users: DataFrame, base: str) -> DataFrame:
-    """Upsert deliveries into the current users table keyed by user_id and return it."""
-    path = f"{base}/current_users"
-    merged = LT.merge_latest(read_version(spark, path), user_profiles_batch(users), "user_id", count_as="deliveries")
-    return LT.latest_view(write_version(spark, merged, path), "user_id", "deliveries")
+def delivery_name(users: DataFrame) -> str:
+    """Name of a delivery by its rows, the same in whatever order they come."""
+    digest = F.xxhash64("user_id", *profile_values()).cast("decimal(38,0)")
+    rows, total = users.agg(F.count(F.lit(1)), F.sum(digest)).first()
+    return f"{rows}-{total or 0}"
+
+
+def latest_user_profiles(spark: SparkSession, users: DataFrame, base: str, delivery: str | None = None) -> DataFrame:
+    """Upsert a delivery into the current users table keyed by user_id and return the table.
+
+    A delivery that was merged before changes nothing.  It is known by its name, or by its
+    rows if it has none.
+    """
+    path, delivery = f"{base}/current_users", delivery or delivery_name(users)
+    current = read_version(spark, path)
+    if current is None or merged_deliveries(spark, path).where(F.col("delivery") == delivery).isEmpty():
+        merged = LT.merge_latest(current, user_profiles_batch(users), "user_id", count_as="deliveries")
+        current = write_version(spark, merged, path, delivery)
+    return LT.latest_view(current, "user_id", "deliveries")
 
 
 # --------------------------------------------------------------------------- votes

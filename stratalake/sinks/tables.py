@@ -107,12 +107,25 @@ def read_version(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/versions/{last}")
 
 
-def write_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def merged_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Names of the deliveries (``delivery``) that versions of the table at ``path`` were published for."""
+    try:
+        return spark.read.schema("delivery string").parquet(f"{path}/published").where("delivery is not null")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "delivery string")
+
+
+def write_version(spark: SparkSession, df: DataFrame, path: str, delivery: str | None = None) -> DataFrame:
     """Publish ``df`` as the next version of the table at ``path`` and read it back.
 
     ``df`` may read the version before it.  Readers see the new one only once it is whole.
+    ``delivery`` names what was merged and is published in the same step, so a repeated job
+    can tell whether it was merged already.
     """
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(f"{path}/versions/{version}")
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/published")
+    published = spark.range(1).select(F.lit(version).alias("version"), F.lit(delivery).cast("string").alias("delivery"))
+    published.coalesce(1).write.mode("append").parquet(f"{path}/published")
     return spark.read.parquet(f"{path}/versions/{version}")
