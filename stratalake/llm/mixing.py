@@ -67,11 +67,13 @@ def _with_drawn(cells: DataFrame, dim: str, few: bool) -> DataFrame:
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, budget: float = BUDGET,
          few: bool = True, tolerance: float = 1e-3, rounds: int = 25) -> DataFrame:
-    """Add ``weight``, the tokens to draw from each cell, never more than the cell has.
+    """Add ``weight``, the tokens to draw from each cell, never more than the cell has, and ``missed``.
 
     Rounds end once no cell's chance moves by more than ``tolerance``.  Targets that no
     weighting can meet, such as a language that a source lacks, may never settle; after
-    ``rounds`` rounds the last weights stand.
+    ``rounds`` rounds the last weights stand.  ``missed`` tells how far they are off: the
+    largest difference, among the cell's source, language and topic, between the tokens drawn
+    and the tokens wanted, as a share of those wanted.
     """
     for dim in DIMENSIONS:
         wanted = _targets(cells, dim, (targets or {}).get(dim), budget)
@@ -87,22 +89,27 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
         cells = moved.drop("before")
         if shift is None or shift <= tolerance:
             break
-    return cells
+    off = []
+    for dim in DIMENSIONS:
+        cells = _with_drawn(cells, dim, few).withColumnRenamed("drawn", f"drawn_{dim}")
+        off.append(F.coalesce(F.abs(F.col(f"drawn_{dim}") / F.nullif(f"want_{dim}", F.lit(0.0)) - 1), F.lit(0.0)))
+    return cells.withColumn("missed", F.greatest(*off))
 
 
 def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, budget: float = BUDGET,
         seed: int = 17) -> DataFrame:
-    """doc (the row), topic, n_tokens, probability and sampled for every row of ``docs``.
+    """doc (the row), topic, n_tokens, probability, missed and sampled for every row of ``docs``.
 
     ``targets`` gives shares by dimension and value, as ``{"lang": {"en": 0.5, "de": 0.5}}``.
     The draw depends on doc_id and ``seed`` alone, so a repeated task draws the same rows and
     rows with equal ids are drawn together.  Null sources and languages form groups of their
     own.  A text without words has no tokens to weigh and is drawn at the rate ``budget``.
+    ``missed`` is the share by which the targets of the document's cell could not be met.
     """
     measured = _measured(docs)
     cells = measured.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0").select("cell.*", "tokens").checkpoint()
     few = cells.count() <= FEW_CELLS
-    chances = rake(cells, targets, budget, few).select(F.struct(*DIMENSIONS).alias("cell"), (F.col("weight") / F.col("tokens")).alias("chance"))
+    chances = rake(cells, targets, budget, few).select(F.struct(*DIMENSIONS).alias("cell"), (F.col("weight") / F.col("tokens")).alias("chance"), "missed")
     if few:
         joined = measured.join(F.broadcast(chances), "cell", "left")
     else:  # a cell may hold a third of all rows: deal it out over copies of its chance
@@ -110,13 +117,13 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
         joined = measured.withColumn("salt", F.pmod(F.xxhash64("doc.doc_id"), F.lit(SALTS)).cast("int")).join(salted, ["cell", "salt"], "left")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc.doc_id")), 11) / F.lit(float(1 << 53))
     chance = F.when(F.col("n_tokens") == 0, F.lit(budget)).otherwise(F.col("chance"))
-    return joined.select("doc", F.substring("cell.topic", 2, 1 << 30).alias("topic"), "n_tokens", chance.alias("probability"), (draw < chance).alias("sampled"))
+    return joined.select("doc", F.substring("cell.topic", 2, 1 << 30).alias("topic"), "n_tokens", chance.alias("probability"), "missed", (draw < chance).alias("sampled"))
 
 
 def run_corpus_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its chance in the mixed corpus and whether it was drawn."""
     mixed = mix(read_input(spark, tables_dir, "documents"))
-    return mixed.select("doc.doc_id", "doc.source", "doc.lang", "topic", "n_tokens", "probability", "sampled")
+    return mixed.select("doc.doc_id", "doc.source", "doc.lang", "topic", "n_tokens", "probability", "missed", "sampled")
 
 
 def draw_mix(docs: DataFrame) -> DataFrame:

@@ -89,7 +89,10 @@ def fit(examples: list[np.ndarray], labels: np.ndarray, epochs: int = 4, alpha:
 
 def learn_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str = "quality",
                   per_label: int = TEXTS_PER_LABEL) -> Weights:
-    """Learn from at most ``per_label`` texts of each class, drawn by hash outside the held-out fold."""
+    """Learn from at most ``per_label`` texts of each class, drawn by hash outside the held-out fold.
+
+    Without labelled texts all weights are zero and every text scores 0.5.
+    """
     known = labels.where(F.col(label).isNotNull() & ~held_out("doc_id")).select("doc_id", F.col(label).cast("int").alias("label"))
     picked = F.broadcast(hash_sample(known, "label", per_label))     # bounded by per_label
 
@@ -101,8 +104,6 @@ def learn_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, label
     ship_package(spark)
     rows = docs.select("doc_id", "text").join(picked, "doc_id").select("doc_id", "label", "text") \
         .mapInArrow(buckets, "doc_id bigint, label int, buckets binary").collect()
-    if not rows:
-        raise ValueError("no labelled text to learn from")
     rows.sort(key=lambda r: r["doc_id"])
     return fit([np.frombuffer(r["buckets"], np.int32) for r in rows], np.array([r["label"] for r in rows], float))
 

@@ -31,13 +31,16 @@ TARGETS = ("you your you're u he she they him her them du dich dir ihr euch sie
 NEGATIONS = "not never no isn't aren't don't nicht kein keine nie ne pas jamais nunca ningún".split()
 REPORTS = "said says called calls wrote quoted reported sagte nannte schrieb dit appelé écrit dijo llamó escribió".split()
 THREATS = ("kill kills killed killing murder murders murdered murdering strangle strangles strangled strangling "
+           "shoot shoots shooting stab stabs stabbed stabbing slaughter slaughters slaughtered slaughtering behead beheads beheaded beheading "
            "umbringen umbringe umbringst umbringt umzubringen umgebracht töten töte tötest tötet getötet "
-           "tuer tuerai tueras tuera tuerons tuerez tueront matar mato mataré matarás matará mataremos matarán matando").split()
+           "erschießen erschieße erschießt erschossen erstechen ersteche ersticht erstochen erwürgen erwürge erwürgt "
+           "tuer tuerai tueras tuera tuerons tuerez tueront poignarder poignarderai poignardé égorger égorgerai égorgé étrangler étranglerai étranglé "
+           "matar mato mataré matarás matará mataremos matarán matando apuñalar apuñalaré apuñalado degollar degollaré degollado estrangular estrangularé").split()
 #: Labelled texts per class from which insults are learned.
 TEXTS_PER_LABEL = 4000
 STEM_LENGTHS = range(4, 9)
 
-#: Words of the grammar itself, which are never learned as short insults.
+#: Words of the grammar itself, which are never insults.
 FUNCTION_WORDS = frozenset(TARGETS + NEGATIONS + REPORTS)
 
 _WORDS = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
@@ -45,9 +48,11 @@ _CLAUSE_END = re.compile(r"[.!?;:\n]")
 
 
 def word_stems(word: str) -> list[str]:
-    """The forms under which a word can be an insult: its stems, or a short word as a whole."""
+    """The forms under which a word can be an insult: its stems, or a short word as a whole; none for function words."""
+    if word in FUNCTION_WORDS:
+        return []
     if len(word) < STEM_LENGTHS[0]:
-        return [] if word in FUNCTION_WORDS else [word]
+        return [word]
     return [word[:n] for n in STEM_LENGTHS if n <= len(word)]
 
 
@@ -160,8 +165,11 @@ def learn_insults(toxic: list[set[str]], clean: list[set[str]], evidence: float
 
     A stem needs a log-likelihood ratio of ``evidence`` over chance.  Stems are taken in
     order of it while some toxic texts still hold fewer than ``cover`` of those taken, so
-    words that merely accompany an insult add nothing.
+    words that merely accompany an insult add nothing.  Texts of one kind alone teach nothing.
     """
+    if not toxic or not clean:
+        return {}
+
     def stems(words: set[str]) -> Counter:
         return Counter(stem for w in words for stem in word_stems(w))
 
@@ -210,7 +218,11 @@ def fit_curve(weights: np.ndarray, labels: np.ndarray, steps: int = 5000) -> tup
 
 def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str = "toxic",
                    per_label: int = TEXTS_PER_LABEL) -> ToxicGrammar:
-    """Learn from at most ``per_label`` texts of each class, drawn by hash outside the held-out fold."""
+    """Learn from at most ``per_label`` texts of each class, drawn by hash outside the held-out fold.
+
+    Unless there are texts of both classes no insult is learned, and the listed threats are
+    scored by a standard curve.
+    """
     ship_package(spark)
     known = labels.where(F.col(label).isNotNull() & ~held_out("doc_id")).select("doc_id", F.col(label).cast("int").alias("label"))
     picked = F.broadcast(hash_sample(known, "label", per_label))     # bounded by per_label
@@ -222,11 +234,11 @@ def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, labe
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(held, pa.string())], ["label", "words"])
 
     texts = sample.mapInArrow(words, "label int, words string").distinct().collect()
-    if not texts:
-        raise ValueError("no labelled text to learn from")
     texts.sort()
     insults = learn_insults(*([set(r["words"].split(" ")) for r in texts if r["label"] == v] for v in (1, 0)))
     grammar = ToxicGrammar(insults)
+    if len({r["label"] for r in texts}) < 2:
+        return grammar
     rows = weigh_texts(sample, grammar, "label").collect()
     grammar.slope, grammar.offset = fit_curve(np.array([r["weight"] for r in rows]), np.array([r["label"] for r in rows]))
     return grammar

@@ -72,3 +72,21 @@ def test_short_insults_are_learned_as_whole_words():
     assert set(insults) == {"zub"}
     weigh = toxicity.ToxicGrammar(insults).weight
     assert weigh("you zub!") > weigh("a zub") > weigh("a zubin") == 0
+
+
+def test_more_threats_and_no_pronouns():
+    """The sentences are made up for the test."""
+    weigh = toxicity.ToxicGrammar({"your": 1.0}).weight
+    assert weigh("i will shoot you") == weigh("i will stab you") == weigh("i will kill you") > 0 == weigh("your garden")
+    assert toxicity.learn_insults([{"your", "garden"}] * 40, [{"the", "garden"}] * 40) == {}
+
+
+@pytest.mark.parametrize("known", [[], [(1, 1, 1), (2, 1, 1), (3, 1, 1)], [(1, 0, 0), (6, 0, 0)]])
+def test_models_without_labels_of_both_kinds(spark, docs, known):
+    labels = spark.createDataFrame(known, "doc_id long, quality int, toxic int")
+    for learn, score in ((quality.learn_quality, quality.score_quality), (toxicity.learn_toxicity, toxicity.score_toxicity)):
+        model = learn(spark, docs, labels)
+        scores = [r["score"] for r in score(spark, docs, model).collect()]
+        assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
+        assert score(spark, docs.limit(0), learn(spark, docs.limit(0), labels)).isEmpty()
+    assert max(scores) < 0.5

@@ -62,6 +62,30 @@ def test_mix_reaches_its_targets(spark):
     assert sum(drawn.values()) == pytest.approx(8000, rel=0.05) and drawn["big"] == pytest.approx(4800, rel=0.06)
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_raked_weights_equal_a_table_raked_in_numpy(spark, few):
+    have = np.random.default_rng(8).integers(500, 2000, size=(3, 4, 2)).astype(float)
+    shares = [[0.5, 0.3, 0.2], [0.1, 0.2, 0.3, 0.4], [0.45, 0.55]]
+    table, budget = have * 0.3, have.sum() * 0.3
+    for _ in range(60):
+        for axis, share in enumerate(shares):
+            rest = tuple(a for a in range(3) if a != axis)
+            table = np.minimum(table * np.expand_dims(np.array(share) * budget / table.sum(axis=rest), rest), have)
+    cells = spark.createDataFrame([(*(f"={i}" for i in place), int(n)) for place, n in np.ndenumerate(have)], "source string, lang string, topic string, tokens long")
+    targets = {dim: {str(i): s for i, s in enumerate(share)} for dim, share in zip(mixing.DIMENSIONS, shares)}
+    rows = mixing.rake(cells, targets, budget=0.3, few=few, tolerance=1e-5).collect()
+    got = {tuple(int(r[d][1:]) for d in mixing.DIMENSIONS): r["weight"] for r in rows}
+    assert got == pytest.approx({place: n for place, n in np.ndenumerate(table)}, rel=1e-3)
+    assert max(r["missed"] for r in rows) < 1e-3
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    """Half of the tokens are wanted from a source that holds a tenth of them."""
+    cells = spark.createDataFrame([("=a", "=en", "=t", 100), ("=b", "=en", "=t", 900)], "source string, lang string, topic string, tokens long")
+    missed = {r["source"]: r["missed"] for r in mixing.rake(cells, {"source": {"a": 0.5, "b": 0.5}}, budget=0.8).collect()}
+    assert missed["=a"] == pytest.approx(0.75)
+
+
 def test_mix_takes_odd_rows(spark, docs):
     assert mixing.mix(docs).count() == docs.count()
     assert mixing.mix(docs.limit(0)).count() == 0
