@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stratalake.functions.jsonfields import first_json_name, release_year
 from stratalake.functions.numeric import lenient_double
@@ -56,6 +56,32 @@ def current_subscription_per_user(spark: SparkSession, subscriptions: DataFrame,
     return current.groupBy("plan", "status").agg(F.count(F.lit(1)).alias("users"))
 
 
+def daily_revenue_movement(subscriptions: DataFrame) -> DataFrame:
+    """day, subscribers, revenue, gained and lost for every day from the first to the last delivery.
+
+    A user brings the plan's price while the latest subscription is active, else nothing.
+    Only days on which a user's subscription was delivered can change what the user brings, so
+    changes are added up per day and then over the days, whose number does not grow with the users.
+    """
+    day = F.substring("dt_current_timestamp", 1, 10).cast("date")
+    latest = subscriptions.groupBy("user_id", day.alias("day")).agg(
+        F.max_by(F.struct("plan", "status"), F.struct("dt_current_timestamp", "id")).alias("held"))
+    active = F.coalesce(F.col("held.status") == "Active", F.lit(False))
+    brings = latest.select("user_id", "day", active.cast("int").alias("active"),
+                           F.when(active, plan_price("held.plan")).otherwise(F.lit(0).cast("decimal(4,2)")).alias("price"))
+    earlier = Window.partitionBy("user_id").orderBy("day")
+    moved = brings.select("day", *[(F.col(c) - F.coalesce(F.lag(c).over(earlier), F.lit(0))).alias(c) for c in ("active", "price")])
+    zero = F.lit(0).cast("decimal(24,2)")
+    changes = moved.groupBy("day").agg(F.sum("active").alias("joined"), F.sum(F.greatest("price", zero)).alias("gained"),
+                                       F.sum(F.greatest(-F.col("price"), zero)).alias("lost"))
+    span = changes.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day")).join(changes, "day", "left").fillna(0)
+    so_far = Window.orderBy("day")
+    return days.select("day", F.sum("joined").over(so_far).alias("subscribers"),
+                       F.sum(F.col("gained") - F.col("lost")).over(so_far).cast("decimal(24,2)").alias("revenue"),
+                       F.col("gained").cast("decimal(24,2)").alias("gained"), F.col("lost").cast("decimal(24,2)").alias("lost"))
+
+
 def payments_at_risk(subscriptions: DataFrame, cards: DataFrame) -> DataFrame:
     """Users who pay an active subscription by credit card and have no card left that is valid.
 
@@ -229,6 +255,11 @@ def run_payments_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments_at_risk(read_input(spark, tables_dir, "subscriptions"), read_input(spark, tables_dir, "credit_cards"))
 
 
+def run_daily_revenue_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How does monthly revenue move from day to day, and do gains or losses drive it?"""
+    return daily_revenue_movement(read_input(spark, tables_dir, "subscriptions"))
+
+
 def run_plan_mix_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_mix_by_status(read_input(spark, tables_dir, "subscriptions"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stratalake.contract import GOLD_KEYS, SILVER_FIELDS
 from stratalake.functions.jsonfields import first_json_name
@@ -74,6 +74,31 @@ def start_load_counts(records: DataFrame, table: BatchTable, checkpoint: str):
     return _trigger(counts.writeStream.outputMode("update").foreachBatch(table.write), checkpoint).start()
 
 
+# --------------------------------------------------------------------------- late loads
+
+def start_fetch_counts(records: DataFrame, table: BatchTable, checkpoint: str):
+    """Rows per fetched page; the state holds one row per fetch, however late it arrives."""
+    fetches = records.groupBy("source", "load_date", "page", "fetched_at").agg(F.count(F.lit(1)).alias("rows"))
+    return _trigger(fetches.writeStream.outputMode("update").foreachBatch(table.write), checkpoint).start()
+
+
+def late_loads(fetches: DataFrame) -> DataFrame:
+    """Loads with pages fetched after a newer load of their source had begun, and by how much.
+
+    ``overtaken_at`` is when the first newer load began; ``delay_hours`` runs from there to
+    the load's last fetch.  Each source is compared with itself only, one row per load.
+    """
+    load = ["source", "load_date"]
+    newer = Window.partitionBy("source").orderBy(F.desc("load_date")).rowsBetween(Window.unboundedPreceding, -1)
+    overtaken = fetches.groupBy(*load).agg(F.min("fetched_at").alias("begun"), F.max("fetched_at").alias("ended")) \
+        .withColumn("overtaken_at", F.min("begun").over(newer)).where("ended > overtaken_at").drop("begun")
+    late = F.col("fetched_at") > F.col("overtaken_at")
+    counted = fetches.join(overtaken, load).groupBy(*load, "overtaken_at", "ended").agg(
+        F.sum("rows").alias("rows"), F.sum(F.when(late, F.col("rows"))).alias("late_rows"), F.countDistinct(F.when(late, F.col("page"))).alias("late_pages"))
+    hours = (F.unix_micros("ended") - F.unix_micros("overtaken_at")) / F.lit(3_600_000_000.0)
+    return counted.select(*load, "overtaken_at", "rows", "late_rows", "late_pages", hours.alias("delay_hours"))
+
+
 # --------------------------------------------------------------------------- users
 
 def start_user_upsert(users: DataFrame, table: BatchTable, checkpoint: str):
@@ -164,6 +189,14 @@ def run_stream_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read_latest(spark, ["source", "load_date"])
 
 
+def run_late_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sources backfill older load dates, and how late?"""
+    base = run_dir(spark, "late_load_report")
+    table = BatchTable(f"{base}/fetches")
+    run_available(start_fetch_counts(_records_stream(spark, tables_dir), table, f"{base}/checkpoint"))
+    return late_loads(table.read_latest(spark, ["source", "load_date", "page", "fetched_at"]))
+
+
 def run_stream_user_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_user_upsert")
     table = BatchTable(f"{base}/users")

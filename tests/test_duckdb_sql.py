@@ -8,14 +8,14 @@ import pytest
 
 import stratalake.plans
 from stratalake.plans import (
-    brewery_history, bronze_checks, layer_jobs, location_reports, locations, record_reports, subscriber_reports, title_recommendations,
+    brewery_history, bronze_checks, layer_jobs, location_reports, locations, record_reports, silver_loss, subscriber_reports, title_recommendations,
 )
 from stratalake.streaming import jobs as stream_jobs
 from tests.conftest import as_bag
 
 SQL_DIR = Path(stratalake.plans.__file__).parent
 MODULES = [location_reports, locations, bronze_checks, brewery_history, subscriber_reports,
-           layer_jobs, record_reports, stream_jobs, title_recommendations]
+           layer_jobs, record_reports, silver_loss, stream_jobs, title_recommendations]
 TABLES = ["brewery_records", "api_meta", "users", "subscriptions", "credit_cards", "movies"]
 
 
