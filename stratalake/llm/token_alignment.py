@@ -168,11 +168,21 @@ class TokenAligner:
             del known[word]
 
 
+def _distinct_links(links: list[bytes]) -> pa.Array:
+    """For each row's packed links, the distinct ones with the times they occur."""
+    found = [np.unique(np.frombuffer(each, np.int64), return_counts=True) for each in links]
+    ends = np.cumsum([0, *(len(pairs) for pairs, _ in found)])
+    pairs, times = (np.concatenate(column) for column in zip(*found))
+    fields = (pairs >> 32, pairs & 0xFFFFFFFF, times)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(f, pa.int32()) for f in fields], ["a", "b", "times"]))
+
+
 def align_texts(spark: SparkSession, docs: DataFrame, left: bytes, right: bytes) -> DataFrame:
-    """doc_id, n_a, n_b, n_groups, groups_sha256, and the linked ids link_a and link_b, for every row of ``docs``.
+    """doc_id, n_a, n_b, n_groups, groups_sha256, links and row for every row of ``docs``, as a stored table.
 
-    Reads doc_id and text only.  Null and empty texts, and those that a tokenizer changes,
-    have no tokens and an empty groups_sha256.
+    ``links`` has each pair of linked ids once, with the times it occurs; ``row`` tells rows
+    apart.  Reads doc_id and text only.  Null and empty texts, and those that a tokenizer
+    changes, have no tokens and an empty groups_sha256.
     """
     ship_package(spark)
 
@@ -183,26 +193,18 @@ def align_texts(spark: SparkSession, docs: DataFrame, left: bytes, right: bytes)
                 part = batch.slice(low, ROWS)
                 n_left, n_right, written, links = zip(*aligner.align_all(part.column(1).to_pylist(), known))
                 prints = [hashlib.sha256(w.encode()).hexdigest() if w else "" for w in written]
-                counts = [len(each) // 8 for each in links]
-                ends = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-                pairs = np.frombuffer(b"".join(links), np.int64)
-                lists = [pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))) for ids in (pairs >> 32, pairs & 0xFFFFFFFF)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.int32()) for c in (n_left, n_right, counts)), pa.array(prints), *lists],
-                                                 ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "link_a", "link_b"])
+                counts = (n_left, n_right, [len(each) // 8 for each in links])
+                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.int32()) for c in counts), pa.array(prints), _distinct_links(links)],
+                                                 ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     slim = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return slim.mapInArrow(align, "doc_id bigint, n_a int, n_b int, n_groups int, groups_sha256 string, link_a array<int>, link_b array<int>")
-
-
-def _links(aligned: DataFrame, *keep: str) -> DataFrame:
-    """One row per link of each row, with its ids a and b; a row without links gives one of nulls."""
-    each = aligned.select(*keep, F.explode_outer(F.arrays_zip("link_a", "link_b")).alias("link"))
-    return each.select(*keep, F.col("link.link_a").alias("a"), F.col("link.link_b").alias("b"))
+    aligned = slim.mapInArrow(align, "doc_id bigint, n_a int, n_b int, n_groups int, groups_sha256 string, links array<struct<a int, b int, times int>>")
+    return store(spark, aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
     """a, b and n: how often each two ids are linked in all rows of ``aligned``."""
-    return _links(aligned).where(F.col("a").isNotNull()).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    return aligned.select(F.inline("links")).groupBy("a", "b").agg(F.sum("times").alias("n"))
 
 
 def rate_links(spark: SparkSession, aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -213,15 +215,14 @@ def rate_links(spark: SparkSession, aligned: DataFrame, counts: DataFrame) -> Da
     counts = store(spark, counts, "link-counts")
     highest = counts.groupBy("b").agg(F.max("n").alias("most"))
     rated = counts.join(highest, "b").select("a", "b", "n", (F.col("n") == F.col("most")).cast("bigint").alias("best"))
-    kept = [c for c in aligned.columns if c not in ("link_a", "link_b")]
-    links = _links(aligned.withColumn("_row", F.monotonically_increasing_id()), "_row", *kept).join(F.broadcast(rated), ["a", "b"], "left")
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (("best", "n_best"), ("n", "count_sum"))]
-    return links.groupBy("_row", *kept).agg(F.count("n").alias("n_links"), *sums).drop("_row")
+    links = aligned.select("row", F.inline("links")).join(F.broadcast(rated), ["a", "b"])
+    sums = {"n_links": F.col("times"), "n_best": F.col("times") * F.col("best"), "count_sum": F.col("times") * F.col("n")}
+    rates = links.groupBy("row").agg(*(F.sum(each).alias(name) for name, each in sums.items()))
+    return aligned.drop("links").join(rates, "row", "left").drop("row").fillna(0, list(sums))
 
 
 def run_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Align every document's tokens in two vocabularies and rate the links between their ids."""
-    docs = read_input(spark, tables_dir, "documents")
-    aligned = store(spark, align_texts(spark, docs, read_model(name=BYTE_LEVEL_FILE), read_model(name=PIECE_FILE)), "aligned-tokens")
+    aligned = align_texts(spark, read_input(spark, tables_dir, "documents"), read_model(name=BYTE_LEVEL_FILE), read_model(name=PIECE_FILE))
     counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
     return rate_links(spark, aligned, count_links(aligned)).select("doc_id", *(F.col(c).cast("bigint") for c in counts), "groups_sha256")
