@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stratalake.session import run_dir
@@ -21,9 +23,9 @@ class Stored:
         part.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(part, True)
 
 
-def store_parts(spark: SparkSession, df: DataFrame, name: str, column: str) -> Stored:
-    """As ``store``, with one folder for each value of ``column``."""
-    path = run_dir(spark, name)
+def store_parts(spark: SparkSession, df: DataFrame, name: str, column: str, folder: str | None = None) -> Stored:
+    """As ``store``, with one folder for each value of ``column``; below ``folder`` if given, for tables that last."""
+    path = f"{folder}/{name}-{uuid.uuid4().hex}" if folder else run_dir(spark, name)
     return Stored(spark, path, column, _write(spark, df, path, [column]))
 
 

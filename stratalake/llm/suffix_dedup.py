@@ -3,7 +3,7 @@
 The index is a logarithmic family of sorted suffix lists.  Documents come in batches, in
 the order of their ids.  A batch's suffixes are sorted and merge-scanned against every
 level, and lists of equal size are merged into one of twice the size, so n batches leave
-about log2(n) lists.
+about log2(n) lists.  The lists can be kept in a folder, where later calls go on with them.
 
 Suffixes are indexed at sampled places only: in every run of PASSAGE bytes, the place of
 the GRAM bytes with the least hash.  Equal passages have equal sampled places, so none is
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stratalake.llm.scratch import Stored, store, store_parts
 from stratalake.llm.wordhash import mix64
 from stratalake.session import read_input, ship_package
+from stratalake.sinks.tables import read_version, write_version
 
 PASSAGE = 50
 GRAM = 26
@@ -188,11 +189,23 @@ def merge_scan(group: pa.Table) -> pa.Table:
                      "rows": pa.array([_pack(r) for _, r in out], pa.binary())})
 
 
-def scan_batches(spark: SparkSession, docs: DataFrame, batches: int, shards: int) -> DataFrame:
-    """(doc_id, place, kind) of every repeated place and every edge, batch by batch."""
-    bounds = sorted(set(docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)))
+def kept_levels(spark: SparkSession, index: str) -> tuple[dict[int, Stored], int | None]:
+    """The sorted lists kept in folder ``index`` by the number of batches in them, and the shards they are dealt over."""
+    listed = read_version(spark, index)
+    rows = listed.collect() if listed is not None else []       # one row for each level, so their number is a logarithm
+    levels = {r["batches"]: Stored(spark, r["path"], "kind", spark.read.schema(PACKED).parquet(r["path"])) for r in rows}
+    return levels, rows[0]["shards"] if rows else None
+
+
+def scan_batches(spark: SparkSession, docs: DataFrame, batches: int, shards: int, levels: dict[int, Stored], index: str | None = None) -> DataFrame:
+    """(doc_id, note) of every repeated place and every edge, batch by batch.
+
+    ``levels`` are the lists to begin with; their files stay.  With ``index``, the lists at
+    the end are published there.
+    """
+    bounds = sorted(set(docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01))) if batches > 1 else []
     limits = [None, *bounds, None]
-    levels: dict[int, Stored] = {}                  # sorted suffix lists by the number of batches in them
+    levels, earlier = dict(levels), list(levels.values())
     found = None
     for low, high in zip(limits[:-1], limits[1:]):
         part = docs
@@ -208,16 +221,22 @@ def scan_batches(spark: SparkSession, docs: DataFrame, batches: int, shards: int
         for level_size, level in levels.items():
             rows = rows.unionByName(level.table.where(F.col("kind") == LEVEL).withColumn("kind", F.lit(3 if level_size in merging else 4)))
         scanned = rows.groupBy("shard").applyInArrow(merge_scan, PACKED)
-        if high is None:                            # no batch follows that would need the list
+        if high is None and index is None:          # no batch follows that would need the list
             scanned = scanned.where(F.col("kind") != LEVEL)
-        scanned = store_parts(spark, scanned, "suffix-scan", "kind")
-        for merged in merging:
-            levels.pop(merged).drop(LEVEL)
+        scanned = store_parts(spark, scanned, "suffix-scan", "kind", index)
+        for level in map(levels.pop, merging):
+            if level not in earlier:
+                level.drop(LEVEL)
         levels[size] = scanned
         notes = scanned.table.where(F.col("kind") != LEVEL)
         found = notes if found is None else found.unionByName(notes)
-    for level in levels.values():
-        level.drop(LEVEL)
+    if index is None:
+        for level in levels.values():
+            if level not in earlier:
+                level.drop(LEVEL)
+    else:
+        listed = [(size, level.path, shards) for size, level in levels.items()]
+        write_version(spark, spark.createDataFrame(listed, "batches int, path string, shards int"), index)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,19 +285,32 @@ def repeated_bytes(size: int, notes: np.ndarray) -> np.ndarray:
     return np.cumsum(change)[:-1] > 0
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, batches: int = BATCHES) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, batches: int = BATCHES, index: str | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (bytes) for every row.
 
     Removes each byte covered by a run of PASSAGE bytes that also starts in a document with
     a smaller doc_id; reads doc_id and text only.  Null texts are empty.  Repeats within one
     document stay, as do rows without an id.  Ids must be unique.  What is kept may start or
     end inside a character, so it comes as bytes.
+
+    With a folder ``index``, the suffix lists are kept there, and a later call with new
+    documents of higher ids removes what any document so far holds.  It needs those
+    documents as ``earlier``: their texts settle where a shared passage begins and ends.
+    A call repeated after a stop gives the same rows.
     """
     ship_package(spark)
-    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slim = docs.select(F.col("doc_id").cast("bigint"), "text")
-    known = slim.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= PASSAGE))
-    notes = scan_batches(spark, known, batches, shards)
+    levels, shards = kept_levels(spark, index) if index else ({}, None)
+    if levels and earlier is None:
+        raise ValueError(f"the index {index} holds documents already; pass them as earlier")
+    shards = shards or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def long_enough(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= PASSAGE))
+
+    slim, known = docs.select(F.col("doc_id").cast("bigint"), "text"), long_enough(docs)
+    notes = scan_batches(spark, known, batches, shards, levels, index)
+    if levels:
+        known = known.unionByName(long_enough(earlier))
     edges = notes.where(F.col("note") % 2 == EDGE).groupBy("doc_id").agg(F.collect_set("note").alias("notes"))
     runs = store(spark, edge_runs(known.join(edges, "doc_id"), shards), "passage-edges")
     spans = notes.where(F.col("note") % 2 == COVERED).unionByName(runs).groupBy("doc_id").agg(F.collect_list("note").alias("notes"))

@@ -2,6 +2,7 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -151,12 +152,34 @@ def repeats_of(frame):
     return {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"], bytes(r["kept"])) for r in frame.collect()}
 
 
-def test_removed_passages_match_every_run_compared(spark, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "PIECE", 300)
+def passages():
+    """Made-up texts that share passages of several lengths."""
     rng = np.random.default_rng(2)
     letters = lambda n: "".join(rng.choice(list("abcdé "), n))
     shared = [letters(n) for n in (49, 50, 51, 90, 400)]
     rows = [(i, letters(int(rng.integers(0, 200))) + shared[i % 5] + letters(int(rng.integers(0, 900))) + shared[(i * 3) % 5][:70]) for i in range(40)]
     rows += [(50, None), (51, ""), (52, rows[4][1]), (53, "a" * 700), (54, "a" * 60), (55, "b" * 49)]
+    return rows
+
+
+def test_removed_passages_match_every_run_compared(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PIECE", 300)
+    rows = passages()
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     assert repeats_of(suffix_dedup.remove_repeats(spark, frame)) == expected_repeats(rows)
+
+
+def test_a_kept_index_finds_passages_of_earlier_calls(spark, scratch):
+    rows = passages()
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = expected_repeats(rows)
+    calls = [(0, 15), (15, 30), (30, 60), (30, 60)]         # the last is repeated, as after a stop
+    for low, high in calls:
+        new, earlier = frame.where(f"doc_id >= {low} and doc_id < {high}"), frame.where(f"doc_id < {low}")
+        found = repeats_of(suffix_dedup.remove_repeats(spark, new, batches=1, index=f"{scratch}/passages", earlier=earlier if low else None))
+        assert found == {i: row for i, row in expected.items() if low <= i < high}
+        if low == 0:
+            with pytest.raises(ValueError, match="earlier"):
+                suffix_dedup.remove_repeats(spark, new, index=f"{scratch}/passages")
+    levels, _ = suffix_dedup.kept_levels(spark, f"{scratch}/passages")
+    assert sorted(levels) == [4]
