@@ -13,6 +13,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from stratalake.llm.scratch import store
 from stratalake.operators.graph import connected_components
@@ -20,7 +21,9 @@ from stratalake.session import read_input, ship_package
 
 THRESHOLD = 0.9
 RECALL = 0.97
+#: Least length of a key; keys grow with the table, so that a bucket has about BUCKET vectors at any size.
 KEY_BITS = 12
+BUCKET = 32
 #: Vectors from which the rotations are learned.
 SAMPLE = 10_000
 #: Rows of one key compared within a task; a larger bucket is dealt out as pairs of blocks.
@@ -44,6 +47,11 @@ def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 30, seed: int =
     return axes[:bits].T @ rotation
 
 
+def key_length(rows: int, least: int = KEY_BITS) -> int:
+    """Bits of a key for a table of ``rows`` vectors."""
+    return max(least, math.ceil(math.log2(max(rows, 1) / BUCKET)))
+
+
 def table_count(threshold: float, recall: float, key_bits: int) -> int:
     """Tables needed so that a pair at the threshold shares a key with probability ``recall``.
 
@@ -72,8 +80,15 @@ def table_keys(vectors: np.ndarray, projections: np.ndarray, key_bits: int) -> n
     return (bits @ (1 << np.arange(key_bits))).astype(np.int32)
 
 
-def unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, unit vectors) of the rows that have a direction, in double precision."""
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` at length 1, in double precision."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def directed_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(positions, vectors) of the rows that have a direction."""
     rows = column.to_pylist()
     usable = [i for i, v in enumerate(rows) if v and all(x is not None and math.isfinite(x) for x in v) and any(v)]
     widths = {len(rows[i]) for i in usable}
@@ -81,9 +96,7 @@ def unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         raise ValueError(f"vectors of different lengths: {sorted(widths)}")
     if not usable:
         return np.zeros(0, np.int64), np.zeros((0, 0))
-    vectors = np.array([rows[i] for i in usable], np.float64)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return np.array(usable), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.array(usable), np.array([rows[i] for i in usable], np.float64)
 
 
 def join_rows(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -125,30 +138,34 @@ def bucket_links(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, keys:
 
 
 def link_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL,
-                 key_bits: int = KEY_BITS) -> DataFrame:
+                 key_bits: int | None = None) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row; reads vec_id and embedding only.
 
     Links join vectors with a cosine of at least ``threshold``.  Null, zero and non-finite
     vectors link with nothing and stay.  Equal vectors are compared once and counted each.
+    ``key_bits`` follows from the number of vectors unless given.
     """
     ship_package(spark)
+    sent = np.float32 if embeddings.schema["embedding"].dataType == ArrayType(FloatType()) else np.float64
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("embedding"))
     distinct = rows.where(F.col("embedding").isNotNull()).groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     distinct = store(spark, distinct, "distinct-vectors")
     sample = distinct.select("embedding").orderBy(F.xxhash64("first_id"), "first_id").limit(SAMPLE).toArrow().column(0).combine_chunks()
-    _, vectors = unit_rows(sample)
+    _, vectors = directed_rows(sample)
     if len(vectors) == 0:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    if key_bits is None:
+        key_bits = key_length(distinct.count())
     tables = table_count(threshold, recall, key_bits)
-    projections = learn_projections(vectors, tables, key_bits)
+    projections = learn_projections(unit(vectors), tables, key_bits)
 
     def code(batches):
         for batch in batches:
-            usable, units = unit_rows(batch.column(2))
-            keys = table_keys(units, projections, key_bits) if len(usable) else np.zeros((0, tables), np.int32)
+            usable, vectors = directed_rows(batch.column(2))
+            keys = table_keys(unit(vectors), projections, key_bits) if len(usable) else np.zeros((0, tables), np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(usable)), batch.column(1).take(pa.array(usable)),
-                 pa.array([v.tobytes() for v in units], pa.binary()), pa.array(keys.tolist(), pa.list_(pa.int32()))],
+                 pa.array([v.tobytes() for v in vectors.astype(sent)], pa.binary()), pa.array(keys.tolist(), pa.list_(pa.int32()))],
                 ["id", "copies", "vector", "keys"])
 
     coded = store(spark, distinct.select("first_id", "copies", "embedding").mapInArrow(
@@ -170,12 +187,12 @@ def link_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float =
         table, bucket = group.column("table").to_numpy(), group.column("bucket").to_numpy()
         cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1)), len(bucket))
         keys = np.array(group.column("keys").to_pylist(), np.int32)
-        units = group.column("vector")
+        vectors = group.column("vector")
         links, root = np.zeros(len(ids), np.int64), ids.copy()
         for start, end in zip(cuts[:-1], cuts[1:]):
             if end - start > 1:
                 part = slice(start, end)
-                held = np.frombuffer(b"".join(units[start:end].to_pylist())).reshape(end - start, -1)
+                held = unit(np.frombuffer(b"".join(vectors[start:end].to_pylist()), sent).reshape(end - start, -1))
                 links[part], root[part] = bucket_links(ids[part], copies[part], held, keys[part], table[start], side[part], threshold)
         linked = links > 0
         return pa.table({"id": ids[linked], "links": links[linked], "root": root[linked]})

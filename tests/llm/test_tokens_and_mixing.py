@@ -124,3 +124,9 @@ def test_vectors_linked_through_others_share_a_component(spark):
     frame = spark.createDataFrame([(i, units[i].tolist()) for i in ids], "vec_id long, embedding array<double>")
     got = {r["vec_id"]: (r["component_id"], r["kept"]) for r in vector_dedup.link_vectors(spark, frame, key_bits=1, recall=0.999999).collect()}
     assert got == {i: (c, i == c) for i, c in zip(ids, wanted.tolist())}
+
+
+def test_keys_grow_with_the_table_so_that_buckets_do_not():
+    for rows in (10**6, 10**8, 10**10):
+        assert vector_dedup.BUCKET / 2 <= rows / 2 ** vector_dedup.key_length(rows) <= vector_dedup.BUCKET
+    assert vector_dedup.key_length(0) == vector_dedup.key_length(1000) == vector_dedup.KEY_BITS
