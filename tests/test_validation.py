@@ -109,3 +109,13 @@ def test_silver_and_validation_accept_the_same_records(spark):
     rows = spark.createDataFrame([(r,) for r in good + bad], "record string")
     got = record_checks(rows).select("record", "is_object", contract_struct("record").isNotNull().alias("silver")).collect()
     assert {r["record"]: (r["is_object"], r["silver"]) for r in got} == {r: (r in good, r in good) for r in good + bad}
+
+
+def test_reports_check_each_record_once(spark):
+    records = [listing(0, phone=5, city=None), {k: v for k, v in listing(1).items() if k != "name"}, listing(2, phone=None)]
+    checked = check_landed(assign_files(spark.createDataFrame(rows_for(records), RECORDS_SCHEMA)))
+    missing, wrong = V.missing_fields(checked), V.type_violations(checked)
+    assert [(r["record_index"], r["field"]) for r in missing.collect()] == [(1, "name")]
+    assert sorted((r["record_index"], r["field"], r["problem"]) for r in wrong.collect()) == [(0, "city", "null"), (0, "phone", "not_string")]
+    for report in (missing, wrong):
+        assert report._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
