@@ -18,6 +18,7 @@ from stratalake.functions.jsonfields import first_json_name, release_year
 from stratalake.functions.numeric import lenient_double
 from stratalake.functions.text import join_text_parts
 from stratalake.functions.timefn import elapsed_seconds, utc_date
+from stratalake.operators.repeated_text import restore_texts, text_digest
 from stratalake.query.layers import sql_over_view
 from stratalake.functions.plan_rules import register_plan_functions
 from stratalake.sinks.tables import overwrite_table, write_dated_mart
@@ -91,7 +92,8 @@ def read_bronze(spark: SparkSession, bronze_root: str, entity: str) -> DataFrame
 # --------------------------------------------------------------------------- silver blocks
 
 def _lineage(prefix: str) -> list:
-    return [F.col(c).alias(f"{prefix}{c}") for c in LINEAGE]
+    """Prefixed lineage; the schema, a long text that all rows of an ingestion share, as its digest."""
+    return [(text_digest(c) if c == "schema" else F.col(c)).alias(f"{prefix}{c}") for c in LINEAGE]
 
 
 def user_block(users: DataFrame) -> DataFrame:
@@ -165,6 +167,7 @@ def silver_subscribers(spark: SparkSession, users: DataFrame, subscriptions: Dat
     c = card_block(cards)
     joined = (u.join(s, u["user_id"] == s["subscription_user_id"], "inner")
                .join(c, u["user_id"] == c["credit_card_user_id"], "inner"))
+    joined = restore_texts(restore_texts(joined, users, {"user_schema": "schema"}), cards, {"credit_card_schema": "schema"})
     return joined.withColumn("processing_time", F.lit(processing_time).cast("timestamp"))
 
 
@@ -172,7 +175,9 @@ def silver_voters(users: DataFrame, movies: DataFrame, processing_time: dt.datet
     """Users x their movie votes (inner join on user id; NULL ids never match)."""
     u = user_block(users)
     m = movie_block(movies)
-    joined = u.join(m, u["user_id"] == m["movies_user_id"], "inner")
+    # A join keeps the right side's rows of one user in memory: few of users, but maybe millions of votes.
+    joined = m.join(u, u["user_id"] == m["movies_user_id"], "inner").select(*u.columns, *m.columns)
+    joined = restore_texts(restore_texts(joined, users, {"user_schema": "schema"}), movies, {"movies_schema": "schema"})
     return joined.withColumn("processing_time", F.lit(processing_time).cast("timestamp"))
 
 

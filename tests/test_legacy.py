@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from stratalake.plans import legacy as L
 from stratalake.plans.subscriber_reports import orphan_entity_rows, shared_card_user_groups
 
@@ -73,3 +76,20 @@ def test_orphans_and_card_groups(spark):
                                   "user_id long, credit_card_number string")
     groups = sorted(tuple(r) for r in shared_card_user_groups(cards).collect())
     assert groups == [(5, 5, 3), (6, 5, 3), (9, 5, 3)]
+
+
+def test_votes_are_joined_without_their_schema_text(spark):
+    users = _lineage(spark.createDataFrame([(7, "Bo", "Li", None, None, "2026-10-01 00:00:00")], USERS_SCHEMA))
+    votes = spark.createDataFrame([(7, True, "T", "3.5", 7.0, 10.0, "1995-10-30", "[]", "x")],
+                                  "user_id long, adult boolean, title string, popularity string, vote_average double, "
+                                  "vote_count double, release_date string, genres string, dt_current_timestamp string")
+    movies = _lineage(votes).unionByName(_lineage(votes).withColumns({"schema": F.lit("older")})) \
+        .unionByName(_lineage(votes).withColumns({"schema": F.lit(None).cast("string")}))
+    assert L.movie_block(movies).schema["movies_schema"].dataType == T.BinaryType()
+    silver = L.silver_voters(users, movies, T3)
+    assert silver.schema["movies_schema"].dataType == silver.schema["user_schema"].dataType == T.StringType()
+    assert {(r["movies_schema"], r["user_schema"]) for r in silver.collect()} == \
+        {(schema, users.first()["schema"]) for schema in (votes.schema.json(), "older", None)}
+    # Votes are the left side, whose rows pass by one at a time however many one user has.
+    joins = silver._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")
+    assert len(joins) == 2 and joins[1].index("movies_user_id") < joins[1].index("user_complete_name")
