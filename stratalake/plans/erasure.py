@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from stratalake.operators.repeated_text import restore_texts, text_digest
 from stratalake.sinks.tables import overwrite_table
 
 #: Layer, table, column that holds the user, and column that partitions the table.
@@ -38,6 +39,13 @@ def _replace(spark: SparkSession, kept: str, path: str, partition: str | None) -
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path)
 
 
+def _without(table: DataFrame, user: str, listed: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose user is not listed, unchanged; schema texts stay out of the shuffle."""
+    schemas = {c: c for c in table.columns if c.endswith("schema")}
+    kept = table.withColumns({c: text_digest(c) for c in schemas}).join(listed, F.col(user) == F.col("_erased"), "left_anti")
+    return restore_texts(kept, table, schemas)
+
+
 def erase_users(spark: SparkSession, users: DataFrame, base: str) -> DataFrame:
     """Remove all rows of ``users`` (a column user_id) from the eight tables under ``base``.
 
@@ -59,7 +67,7 @@ def erase_users(spark: SparkSession, users: DataFrame, base: str) -> DataFrame:
             _replace(spark, kept, path, partition)
         table = spark.read.parquet(path)
         before = table.count()
-        table.join(listed, F.col(user) == F.col("_erased"), "left_anti").write.mode("overwrite").parquet(kept)
+        _without(table, user, listed).write.mode("overwrite").parquet(kept)
         left = spark.read.parquet(kept).count()
         if left < before:
             note("replacing", last[1] if resumed else before, left)

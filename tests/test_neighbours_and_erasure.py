@@ -95,3 +95,11 @@ def test_a_stop_midway_is_made_good(spark, scratch, monkeypatch):
     report = erase_users(spark, listed, scratch).collect()
     assert set(map(tuple, names_left(spark, scratch).values())) == {("made-up 2", "made-up 4", "made-up 5", "made-up 6")}
     assert {r["rows_before"] - r["rows_erased"] for r in report} == {4}
+
+
+def test_erasing_keeps_schema_texts_out_of_the_join(spark):
+    rows = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (None, "b", None), (3, None, "y")], "user_id long, schema string, name string")
+    left = erasure._without(rows, "user_id", spark.createDataFrame([(1,)], "_erased long"))
+    assert left.schema == rows.schema
+    assert sorted(map(str, left.collect())) == sorted(map(str, rows.where("user_id IS NULL OR user_id > 1").collect()))
+    assert "sha2" in left._jdf.queryExecution().optimizedPlan().toString().split("Join LeftAnti")[1]
